@@ -13,10 +13,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skilltide.plans import analytics as A
 from skilltide.plans import bronze as B
+from skilltide.plans import history as H
+from skilltide.plans import quality as QL
 from skilltide.plans import gold as G
 from skilltide.plans import report as R
 from skilltide.plans import silver as S
+from skilltide.operators.sketches import log_bucket_quantiles
+from skilltide.sources import feed as FD
+from skilltide.sources import landing as LD
+from skilltide.sources import snapshots as SN
 from skilltide.sources import tables as tb
 from skilltide.sources.layers import read_layer, scratch_path, write_layer
 
@@ -129,3 +136,240 @@ def report_payload(spark: SparkSession, root: str) -> DataFrame:
 
 def report_brief(spark: SparkSession, root: str) -> DataFrame:
     return R.report_brief(gold_of(spark, root), tb.report_templates(spark, root))
+
+
+# ---------------------------------------------------------------- feed and snapshots
+def drop_notices(spark: SparkSession, root: str) -> DataFrame:
+    return FD.drop_notices(tb.feed_responses(spark, root))
+
+
+def feed_schema_parse(spark: SparkSession, root: str) -> DataFrame:
+    return FD.schema_parse(tb.feed_responses(spark, root))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return FD.quarantine(tb.feed_responses(spark, root))
+
+
+def feed_field_errors(spark: SparkSession, root: str) -> DataFrame:
+    return FD.field_errors(tb.feed_responses(spark, root))
+
+
+def feed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every successful response under its dated folder and return the landed rows."""
+    responses = tb.feed_responses(spark, root)
+    raw_root = scratch_path(spark, "raw")
+    LD.land(FD.landed_postings(responses), raw_root)
+    write_layer(FD.quarantine(responses), f"{raw_root}_quarantine")
+    return LD.read_landed(spark, raw_root)
+
+
+def snapshot_key_build(spark: SparkSession, root: str) -> DataFrame:
+    return SN.snapshot_keys(tb.feed_responses(spark, root))
+
+
+def snapshot_key_parse(spark: SparkSession, root: str) -> DataFrame:
+    return SN.key_consistency(tb.raw_postings(spark, root))
+
+
+# ---------------------------------------------------------------- snapshot quality and runs
+def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
+    return QL.snapshot_quality(tb.raw_postings(spark, root))
+
+
+def approx_distinct_ids_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return QL.approx_distinct_ids_per_snapshot(tb.raw_postings(spark, root))
+
+
+def relanded_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return QL.relanded_snapshots(tb.raw_postings(spark, root))
+
+
+def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return QL.company_name_variants(tb.raw_postings(spark, root))
+
+
+def trigger_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    return QL.trigger_run_audit(tb.trigger_runs(spark, root), tb.raw_postings(spark, root))
+
+
+def missed_weekly_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return QL.missed_weekly_fetches(tb.trigger_runs(spark, root), tb.raw_postings(spark, root))
+
+
+# ---------------------------------------------------------------- history
+def midpoint_fetch_time(raw: DataFrame):
+    """Default cut-off for as-of jobs: halfway between the first and last fetch."""
+    secs = raw.agg(((F.min("fetched_at").cast("double") + F.max("fetched_at").cast("double")) / 2)).scalar()
+    return F.timestamp_seconds(F.floor(secs))
+
+
+def posting_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return H.change_log(tb.raw_postings(spark, root))
+
+
+def posting_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every posting with its validity interval, stored as a table."""
+    path = scratch_path(spark, "posting_history")
+    write_layer(H.scd2_history(tb.raw_postings(spark, root)), path)
+    return read_layer(spark, path)
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    return H.snapshot_diff(tb.raw_postings(spark, root))
+
+
+def posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return H.posting_lifetimes(tb.raw_postings(spark, root))
+
+
+def posting_fetch_lag(spark: SparkSession, root: str) -> DataFrame:
+    raw = tb.raw_postings(spark, root)
+    return H.posting_fetch_lag(B.build_bronze(raw), raw)
+
+
+def bronze_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    raw = tb.raw_postings(spark, root)
+    return B.bronze_as_of(raw, as_of if as_of is not None else midpoint_fetch_time(raw))
+
+
+def bronze_upsert(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Build bronze up to the cut-off, then merge the later snapshots into it by id."""
+    raw = tb.raw_postings(spark, root)
+    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
+    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
+    path = scratch_path(spark, "bronze_before")
+    write_layer(B.build_bronze(raw.where(F.col("fetched_at") <= c)), path)
+    return B.upsert_bronze(read_layer(spark, path), raw.where(F.col("fetched_at") > c))
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Gold rows that changed once snapshots after the cut-off arrived."""
+    raw = tb.raw_postings(spark, root)
+    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
+    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
+    tagger = tagger_of(spark, root)
+    path = scratch_path(spark, "gold_before")
+    write_layer(H.gold_as_of(raw, c, tagger), path)
+    old = read_layer(spark, path)
+    return H.gold_change(old, G.gold_trends(G.weekly_skill_counts(S.enrich(B.build_bronze(raw), tagger))))
+
+
+def historical_weekly_reports(spark: SparkSession, root: str) -> DataFrame:
+    return H.historical_latest_weeks(tb.raw_postings(spark, root), tb.trigger_runs(spark, root), tagger_of(spark, root))
+
+
+# ---------------------------------------------------------------- market views
+def company_weekly_postings(spark: SparkSession, root: str) -> DataFrame:
+    weeks = S.with_posting_week(bronze_of(spark, root))
+    return weeks.groupBy("company", "ingest_week").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def company_top_skills(spark: SparkSession, root: str) -> DataFrame:
+    return A.company_top_skills(silver_of(spark, root))
+
+
+def salary_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    return A.salary_by_skill(silver_of(spark, root))
+
+
+def approx_salary_quantiles_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    rows = A.usable_salary(silver_of(spark, root)).select(
+        ((F.col("salary_min") + F.col("salary_max")) / 2).alias("mid"), F.explode_outer("skills").alias("skill")
+    ).where(F.col("skill").isNotNull())
+    q = log_bucket_quantiles(rows, "skill", "mid", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return q.select("skill", F.col("n").alias("n_postings"), "p25", "p50", "p75")
+
+
+def approx_distinct_companies_per_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct companies per dated (week, skill), counted exactly in two aggregation steps.
+
+    The exact count is cheaper here than a HyperLogLog sketch per group: (week, skill,
+    company) triples reduce map-side, and thousands of dense sketches would not.
+    """
+    silver = silver_of(spark, root).where(F.col("ingest_week").isNotNull())
+    exploded = silver.select("ingest_week", "company", F.explode_outer("skills").alias("skill")).where(
+        F.col("skill").isNotNull()
+    )
+    per_company = exploded.groupBy("ingest_week", "skill", "company").agg(F.count(F.lit(1)).alias("_n"))
+    return per_company.groupBy("ingest_week", "skill").agg(
+        F.sum("_n").cast("long").alias("job_count"), F.count("company").cast("double").alias("distinct_companies")
+    )
+
+
+def skill_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_first_last_seen(counts_of(spark, root))
+
+
+def skill_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_moving_average(counts_of(spark, root)).select("ingest_week", "skill", "job_count", "avg_4w")
+
+
+def calendar_week_trends(spark: SparkSession, root: str) -> DataFrame:
+    return A.calendar_week_trends(counts_of(spark, root)).select(
+        "ingest_week", "skill", "job_count", "prev_week_count", "delta", "status"
+    )
+
+
+def seniority_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_weekly_counts(silver_of(spark, root), "seniority")
+
+
+def work_mode_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_weekly_counts(silver_of(spark, root), "work_mode")
+
+
+def seniority_trends(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_trends(A.label_weekly_counts(silver_of(spark, root), "seniority"), "seniority")
+
+
+def work_mode_trends(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_trends(A.label_weekly_counts(silver_of(spark, root), "work_mode"), "work_mode")
+
+
+def skill_seniority_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_label_matrix(silver_of(spark, root), "seniority")
+
+
+def skill_work_mode_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_label_matrix(silver_of(spark, root), "work_mode")
+
+
+def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_cooccurrence(silver_of(spark, root))
+
+
+def skill_category_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_category_weekly_counts(silver_of(spark, root), tagger_of(spark, root).vocabulary)
+
+
+def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.rule_hit_counts(bronze_of(spark, root), tagger_of(spark, root).rules, tb.label_rules(spark, root))
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_conflicts(bronze_of(spark, root), tagger_of(spark, root).rules)
+
+
+def skill_substring_only_matches(spark: SparkSession, root: str) -> DataFrame:
+    vocabulary = tagger_of(spark, root).vocabulary
+    return A.skill_substring_only_matches(bronze_of(spark, root), vocabulary, tb.skill_terms(spark, root))
+
+
+def untagged_postings_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return A.untagged_by_week(silver_of(spark, root))
+
+
+def skill_share_by_week(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_of(spark, root)
+    return A.skill_share_by_week(silver, G.weekly_skill_counts(silver))
+
+
+def top_skills_per_week(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_skills_per_week(counts_of(spark, root))
+
+
+def skill_rank_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return A.skill_rank_by_week(counts_of(spark, root)).select(
+        "ingest_week", "skill", "job_count", "rank", "prev_rank", "rank_change"
+    )
