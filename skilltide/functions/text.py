@@ -42,3 +42,27 @@ def words(c: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst may inline a projected expression into every reference inside a higher-order
+    function; binding it as the variable of a one-element ``transform`` guarantees a
+    single evaluation per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def shingles(word_list: Column, size: int = 3) -> Column:
+    """Distinct runs of ``size`` consecutive words, joined by one space, sorted."""
+
+    def build(ws: Column) -> Column:
+        n = F.size(ws)
+        runs = F.transform(
+            F.sequence(F.lit(1), n - (size - 1)),
+            lambda i: F.concat_ws(" ", *[F.element_at(ws, i + k) for k in range(size)]),
+        )
+        return F.when(n >= size, F.array_sort(F.array_distinct(runs)))
+
+    return let(word_list, build)

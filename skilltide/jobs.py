@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from skilltide.plans import analytics as A
 from skilltide.plans import bronze as B
 from skilltide.plans import history as H
+from skilltide.plans import pipeline as P
 from skilltide.plans import quality as QL
 from skilltide.plans import gold as G
 from skilltide.plans import report as R
+from skilltide.plans import reposts as RP
 from skilltide.plans import silver as S
 from skilltide.operators.sketches import log_bucket_quantiles
 from skilltide.sources import feed as FD
@@ -373,3 +375,25 @@ def skill_rank_by_week(spark: SparkSession, root: str) -> DataFrame:
     return A.skill_rank_by_week(counts_of(spark, root)).select(
         "ingest_week", "skill", "job_count", "rank", "prev_rank", "rank_change"
     )
+
+
+# ---------------------------------------------------------------- whole weekly job
+def weekly_batch_run(spark: SparkSession, root: str, layers_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Run raw -> bronze -> silver -> gold -> brief, writing each layer under ``layers_root``."""
+    paths = P.LayerPaths.under(layers_root or scratch_path(spark, "layers"))
+    return P.weekly_run(
+        spark, tb.raw_postings(spark, root), tagger_of(spark, root), tb.report_templates(spark, root), paths, fmt
+    )
+
+
+# ---------------------------------------------------------------- reposts
+def repost_groups(spark: SparkSession, root: str) -> DataFrame:
+    return RP.repost_groups(bronze_of(spark, root))
+
+
+def repost_components(spark: SparkSession, root: str) -> DataFrame:
+    return RP.repost_components(bronze_of(spark, root))
+
+
+def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return RP.near_duplicate_postings(bronze_of(spark, root))
