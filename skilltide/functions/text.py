@@ -20,7 +20,7 @@ def search_text(position: Column | str = "position", description: Column | str =
 
 def normalize_text(c: Column | str) -> Column:
     """Lower-cased, white-space runs collapsed to one space, trimmed; null becomes ''."""
-    collapsed = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), r"\s+", " ")
+    collapsed = F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))), r"(?U)\s+", " ")
     return F.trim(collapsed)
 
 

@@ -33,9 +33,19 @@ def _same_content(prefix_a: str, prefix_b: str) -> Column:
     return same
 
 
+def snapshot_times(raw: DataFrame) -> DataFrame:
+    """Each snapshot key with its least fetch time (one row per landed file)."""
+    return raw.groupBy("snapshot_key").agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def versions(raw: DataFrame) -> DataFrame:
-    """One row per (id, snapshot_key) with the id's version there and its fetch time."""
-    return version_per_snapshot(raw).select("id", "snapshot_key", "fetched_at", *CONTENT_FIELDS)
+    """One row per (id, snapshot_key): the id's version there and the snapshot's fetch time.
+
+    A snapshot's time is the least fetch time of its rows, so a stray row stamped with
+    another time cannot reorder the id's history.
+    """
+    v = version_per_snapshot(raw).select("id", "snapshot_key", *CONTENT_FIELDS)
+    return v.join(snapshot_times(raw), "snapshot_key").select("id", "snapshot_key", "fetched_at", *CONTENT_FIELDS)
 
 
 def change_log(raw: DataFrame) -> DataFrame:
@@ -92,7 +102,7 @@ def snapshot_diff(raw: DataFrame) -> DataFrame:
     and one aggregate per (snapshot, id) decides its class: no join of versions with versions.
     The snapshot order itself is a window over the distinct keys (one per fetch).
     """
-    order = raw.groupBy("snapshot_key").agg(F.min("fetched_at").alias("fetched_at"))
+    order = snapshot_times(raw)
     seq = Window.orderBy("fetched_at", "snapshot_key")
     order = order.select(
         "snapshot_key", "fetched_at",
