@@ -397,3 +397,40 @@ def repost_components(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return RP.near_duplicate_postings(bronze_of(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+def _bronze_stream_run(spark: SparkSession, root: str) -> tuple:
+    from skilltide.streaming import bronze_stream as BS
+
+    work = scratch_path(spark, "stream")
+    sink = BS.UpsertSink(work, tagger_of(spark, root))
+    BS.run_bronze_stream(spark, BS.raw_stream(spark, root), sink, f"{work}/_checkpoint")
+    return BS, sink
+
+
+def streaming_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze maintained by the streaming upsert, after all available rows."""
+    bs, sink = _bronze_stream_run(spark, root)
+    return bs.read_bronze(spark, sink)
+
+
+def streaming_weekly_skill_counts(spark: SparkSession, root: str) -> DataFrame:
+    bs, sink = _bronze_stream_run(spark, root)
+    return bs.read_counts(spark, sink)
+
+
+def streaming_gold_trends(spark: SparkSession, root: str) -> DataFrame:
+    bs, sink = _bronze_stream_run(spark, root)
+    return bs.read_gold(spark, sink)
+
+
+def streaming_feed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed responses as a stream and return every landed row."""
+    from skilltide.streaming import bronze_stream as BS
+    from skilltide.streaming import feed_stream as FS
+
+    work = scratch_path(spark, "feed_stream")
+    sink = FS.LandingSink(f"{work}/raw", f"{work}/quarantine")
+    FS.run_landing_stream(BS.raw_stream(spark, root, "feed_responses"), sink, f"{work}/_checkpoint")
+    return LD.read_landed(spark, sink.raw_root)
