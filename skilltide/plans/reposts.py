@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.dates import posting_date
 from skilltide.functions.text import normalize_text, shingles, words
 from skilltide.operators.components import connected_components
-from skilltide.operators.minhash import band_keys, hash_coefficients, shingle_hashes, signature
+from skilltide.operators.minhash import band_keys, hash_coefficients, shingle_hashes, with_signatures
 
 
 def repost_groups(bronze: DataFrame) -> DataFrame:
@@ -75,6 +75,8 @@ def near_duplicate_postings(
         .select("id", shingles(words("description")).alias("_set"))
         .where(F.col("_set").isNotNull())
     )
+    # Shingling reads every description once; the sets feed four branches below.
+    sets = sets.checkpoint()
     # Postings that share a shingle set exactly; the representative is the smallest id.
     reps = sets.groupBy("_set").agg(F.min("id").alias("rep"))
     members = sets.join(reps, "_set").select("id", "rep")
@@ -86,8 +88,11 @@ def near_duplicate_postings(
     )
     # MinHash banding over distinct sets only.
     coefficients = hash_coefficients(bands * rows, seed)
-    signed = reps.select("rep", "_set", band_keys(signature(shingle_hashes(F.col("_set")), coefficients), bands, rows).alias("_bk"))
-    buckets = signed.select("rep", F.explode("_bk").alias("k")).select("rep", "k.band", "k.bucket")
+    hashed = reps.select("rep", shingle_hashes(F.col("_set")).alias("_h"))
+    signed = with_signatures(hashed, "rep", "_h", coefficients)
+    buckets = signed.select("rep", F.explode(band_keys(F.col("signature"), bands, rows)).alias("k")).select(
+        "rep", "k.band", "k.bucket"
+    )
     candidates = (
         buckets.alias("x")
         .join(buckets.alias("y"), ["band", "bucket"])
