@@ -96,7 +96,16 @@ def relanded_snapshots(raw: DataFrame) -> DataFrame:
         F.col("a_first_fetch").alias("_t0"),
         F.col("b_first_fetch").alias("_t1"),
     )
-    multiplicity = raw.groupBy("snapshot_key", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    # Only rows of candidate keys are counted row by row; candidates are rare, so this
+    # aggregate reads a small slice of raw rather than shuffling all of it.
+    candidate_keys = pairs.select(F.col("original_key").alias("snapshot_key")).unionByName(
+        pairs.select(F.col("copy_key").alias("snapshot_key"))
+    ).distinct()
+    multiplicity = (
+        raw.join(candidate_keys, "snapshot_key", "left_semi")
+        .groupBy("snapshot_key", row.alias("_row"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     left = pairs.join(multiplicity, pairs["original_key"] == multiplicity["snapshot_key"]).select(
         "original_key", "copy_key", "_row", F.col("_n")
     )

@@ -27,6 +27,14 @@ def read_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Dat
     return spark.read.format(fmt).load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for materialized tables, ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
