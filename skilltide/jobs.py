@@ -27,7 +27,7 @@ from skilltide.sources import feed as FD
 from skilltide.sources import landing as LD
 from skilltide.sources import snapshots as SN
 from skilltide.sources import tables as tb
-from skilltide.sources.layers import read_layer, scratch_path, write_layer
+from skilltide.sources.layers import materialize, read_layer, scratch_path, write_layer
 
 log = logging.getLogger("skilltide")
 
@@ -116,8 +116,13 @@ def gold_trends(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, path)
 
 
+def stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold written once to the shared folder: a few rows per week, read by several subqueries."""
+    return materialize(gold_of(spark, root), "gold")
+
+
 def latest_week_trends(spark: SparkSession, root: str) -> DataFrame:
-    return G.latest_week_trends(gold_of(spark, root))
+    return G.latest_week_trends(stored_gold(spark, root))
 
 
 def top_risers(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +142,7 @@ def report_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_brief(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_brief(gold_of(spark, root), tb.report_templates(spark, root))
+    return R.report_brief(stored_gold(spark, root), tb.report_templates(spark, root))
 
 
 # ---------------------------------------------------------------- feed and snapshots
@@ -304,11 +309,11 @@ def skill_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skill_moving_average(spark: SparkSession, root: str) -> DataFrame:
-    return A.skill_moving_average(counts_of(spark, root)).select("ingest_week", "skill", "job_count", "avg_4w")
+    return A.skill_moving_average(materialize(counts_of(spark, root), "weekly_counts")).select("ingest_week", "skill", "job_count", "avg_4w")
 
 
 def calendar_week_trends(spark: SparkSession, root: str) -> DataFrame:
-    return A.calendar_week_trends(counts_of(spark, root)).select(
+    return A.calendar_week_trends(materialize(counts_of(spark, root), "weekly_counts")).select(
         "ingest_week", "skill", "job_count", "prev_week_count", "delta", "status"
     )
 

@@ -42,17 +42,20 @@ def versions(raw: DataFrame) -> DataFrame:
     """One row per (id, snapshot_key): the id's version there and the snapshot's fetch time.
 
     A snapshot's time is the least fetch time of its rows, so a stray row stamped with
-    another time cannot reorder the id's history.
+    another time cannot reorder the id's history. Rows are hash-partitioned by id once; the
+    per-(id, snapshot) choice and every later per-id window reuse that partitioning.
     """
-    v = version_per_snapshot(raw).select("id", "snapshot_key", *CONTENT_FIELDS)
-    return v.join(snapshot_times(raw), "snapshot_key").select("id", "snapshot_key", "fetched_at", *CONTENT_FIELDS)
+    by_id = raw.where(F.col("id").isNotNull()).repartition("id")
+    v = version_per_snapshot(by_id).select("id", "snapshot_key", *CONTENT_FIELDS)
+    return v.join(snapshot_times(raw), "snapshot_key").select(
+        "id", "snapshot_key", "fetched_at", *CONTENT_FIELDS
+    )
 
 
-def change_log(raw: DataFrame) -> DataFrame:
-    """Each snapshot where an id first appears or its content differs from the previous one."""
+def flagged_versions(raw: DataFrame) -> DataFrame:
+    """Versions with ``_first`` and ``changed_fields`` against the id's previous snapshot."""
     w = _by_id_in_time()
-    v = versions(raw)
-    lagged = v.select(
+    lagged = versions(raw).select(
         "*",
         F.lag("snapshot_key").over(w).alias("_prev_key"),
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in CONTENT_FIELDS],
@@ -61,25 +64,35 @@ def change_log(raw: DataFrame) -> DataFrame:
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in CONTENT_FIELDS])
     )
     first = F.col("_prev_key").isNull()
+    return lagged.withColumn("_first", first).withColumn(
+        "changed_fields", F.when(first, F.array().cast("array<string>")).otherwise(diffs)
+    )
+
+
+def change_log(raw: DataFrame) -> DataFrame:
+    """Each snapshot where an id first appears or its content differs from the previous one."""
     return (
-        lagged.withColumn("changed_fields", F.when(first, F.array().cast("array<string>")).otherwise(diffs))
-        .where(first | (F.size("changed_fields") > 0))
+        flagged_versions(raw)
+        .where(F.col("_first") | (F.size("changed_fields") > 0))
         .select(
             "id",
             "snapshot_key",
             "fetched_at",
-            F.when(first, F.lit("first")).otherwise(F.lit("changed")).alias("change"),
+            F.when(F.col("_first"), F.lit("first")).otherwise(F.lit("changed")).alias("change"),
             "changed_fields",
         )
     )
 
 
 def scd2_history(raw: DataFrame) -> DataFrame:
-    """Every run of equal consecutive versions of each id, with its validity interval."""
+    """Every run of equal consecutive versions of each id, with its validity interval.
+
+    Runs start where the change log has a row; numbering and closing them is a second
+    window over the same id partitioning, so no further shuffle is needed.
+    """
     w = _by_id_in_time()
-    starts = change_log(raw).select("id", "snapshot_key")
-    v = versions(raw).join(starts, ["id", "snapshot_key"], "left_semi")
-    return v.select(
+    starts = flagged_versions(raw).where(F.col("_first") | (F.size("changed_fields") > 0))
+    return starts.select(
         "id",
         F.row_number().over(w).cast("int").alias("version_no"),
         F.col("fetched_at").alias("valid_from"),
@@ -154,16 +167,26 @@ def _struct_equal(a: str, b: str) -> Column:
 
 
 def posting_lifetimes(raw: DataFrame) -> DataFrame:
+    """First and last fetch, snapshots and whether still listed, per id.
+
+    Rows are partitioned by id once; the per-(id, snapshot) and per-id aggregates both run
+    on that partitioning, so distinct snapshots are counted without a second shuffle.
+    """
     latest = raw.agg(F.max("fetched_at")).scalar()
-    return (
+    per_snapshot = (
         raw.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .repartition("id")
+        .groupBy("id", "snapshot_key")
+        .agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    )
+    return (
+        per_snapshot.groupBy("id")
         .agg(
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.count_distinct("snapshot_key").alias("n_snapshots"),
-            F.max(F.col("fetched_at") == latest).alias("open_in_latest"),
+            F.min("_first").alias("first_fetched_at"),
+            F.max("_last").alias("last_fetched_at"),
+            F.count(F.lit(1)).alias("n_snapshots"),
         )
+        .withColumn("open_in_latest", F.col("last_fetched_at") == latest)
         .withColumn(
             "days_listed",
             F.floor(
@@ -242,7 +265,7 @@ def historical_latest_weeks(raw: DataFrame, runs: DataFrame, tagger: Tagger) ->
     )
     # Winner per (id, fetched_at): greatest snapshot_key, then the smallest content.
     best = first_per_key(
-        raw.where(F.col("id").isNotNull()),
+        raw.where(F.col("id").isNotNull()).repartition("id"),
         ["id", "fetched_at"],
         [F.col("snapshot_key").desc(), *content_order()],
     )
