@@ -42,11 +42,11 @@ def versions(raw: DataFrame) -> DataFrame:
     """One row per (id, snapshot_key): the id's version there and the snapshot's fetch time.
 
     A snapshot's time is the least fetch time of its rows, so a stray row stamped with
-    another time cannot reorder the id's history. Rows are hash-partitioned by id once; the
-    per-(id, snapshot) choice and every later per-id window reuse that partitioning.
+    another time cannot reorder the id's history. The per-(id, snapshot) choice runs as a
+    partial top-1 before its shuffle, so an id repeated throughout one snapshot is reduced
+    map-side; later per-id windows see at most one row per snapshot.
     """
-    by_id = raw.where(F.col("id").isNotNull()).repartition("id")
-    v = version_per_snapshot(by_id).select("id", "snapshot_key", *CONTENT_FIELDS)
+    v = version_per_snapshot(raw).select("id", "snapshot_key", *CONTENT_FIELDS)
     return v.join(snapshot_times(raw), "snapshot_key").select(
         "id", "snapshot_key", "fetched_at", *CONTENT_FIELDS
     )
@@ -169,13 +169,12 @@ def _struct_equal(a: str, b: str) -> Column:
 def posting_lifetimes(raw: DataFrame) -> DataFrame:
     """First and last fetch, snapshots and whether still listed, per id.
 
-    Rows are partitioned by id once; the per-(id, snapshot) and per-id aggregates both run
-    on that partitioning, so distinct snapshots are counted without a second shuffle.
+    A partial aggregate per (id, snapshot) runs before the first shuffle, so a hot id is
+    reduced map-side; the per-id aggregate then sees at most one row per snapshot.
     """
     latest = raw.agg(F.max("fetched_at")).scalar()
     per_snapshot = (
         raw.where(F.col("id").isNotNull())
-        .repartition("id")
         .groupBy("id", "snapshot_key")
         .agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
     )
@@ -265,7 +264,7 @@ def historical_latest_weeks(raw: DataFrame, runs: DataFrame, tagger: Tagger) ->
     )
     # Winner per (id, fetched_at): greatest snapshot_key, then the smallest content.
     best = first_per_key(
-        raw.where(F.col("id").isNotNull()).repartition("id"),
+        raw.where(F.col("id").isNotNull()),
         ["id", "fetched_at"],
         [F.col("snapshot_key").desc(), *content_order()],
     )
