@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skilltide import schema as SCHEMA
 from skilltide.plans import analytics as A
 from skilltide.plans import bronze as B
 from skilltide.plans import history as H
@@ -215,11 +216,21 @@ def posting_change_log(spark: SparkSession, root: str) -> DataFrame:
     return H.change_log(tb.raw_postings(spark, root))
 
 
-def posting_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of every posting with its validity interval, stored as a table."""
+def posting_history_scd2(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Every version of every posting with its validity interval, kept as a table.
+
+    The history is built from the snapshots up to a cut-off (by default halfway through
+    the fetch times) and then extended by merging the later snapshots into it, closing
+    superseded versions, as the weekly job does after each landing.
+    """
+    raw = tb.raw_postings(spark, root)
+    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
+    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
     path = scratch_path(spark, "posting_history")
-    write_layer(H.scd2_history(tb.raw_postings(spark, root)), path)
-    return read_layer(spark, path)
+    write_layer(H.scd2_history(raw.where(F.col("fetched_at") <= c)), f"{path}/v1")
+    merged = H.merge_history(read_layer(spark, f"{path}/v1"), raw.where(F.col("fetched_at") > c))
+    write_layer(merged, f"{path}/v2", reads=(f"{path}/v1",))
+    return read_layer(spark, f"{path}/v2")
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -256,10 +267,14 @@ def gold_incremental_refresh(spark: SparkSession, root: str, cutoff=None) -> Dat
     c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
     c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
     tagger = tagger_of(spark, root)
-    path = scratch_path(spark, "gold_before")
-    write_layer(H.gold_as_of(raw, c, tagger), path)
-    old = read_layer(spark, path)
-    return H.gold_change(old, G.gold_trends(G.weekly_skill_counts(S.enrich(B.build_bronze(raw), tagger))))
+    work = scratch_path(spark, "gold_refresh")
+    H.gold_as_of(raw, c, tagger).write.partitionBy("skill").parquet(f"{work}/gold")
+    old = read_layer(spark, f"{work}/gold").select(*SCHEMA.GOLD_COLUMNS)
+    changes_path = f"{work}/changes"
+    H.gold_change(old, G.gold_trends(G.weekly_skill_counts(S.enrich(B.build_bronze(raw), tagger)))).write.parquet(changes_path)
+    changes = read_layer(spark, changes_path)
+    H.refresh_gold_table(spark, f"{work}/gold", changes, f"{work}/staging")
+    return changes
 
 
 def historical_weekly_reports(spark: SparkSession, root: str) -> DataFrame:

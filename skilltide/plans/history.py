@@ -341,3 +341,66 @@ def _intervals(best: DataFrame, tagger: Tagger) -> DataFrame:
 def gold_as_of(raw: DataFrame, cutoff: Column, tagger: Tagger) -> DataFrame:
     silver = enrich(build_bronze(raw.where(F.col("fetched_at") <= cutoff)), tagger)
     return gold_trends(weekly_skill_counts(silver))
+
+
+def refresh_gold_table(spark, gold_path: str, changes: DataFrame, staging_path: str) -> None:
+    """Apply ``gold_change`` rows to a gold table stored partitioned by skill.
+
+    Only the skill partitions that hold a change are rewritten (dynamic partition
+    overwrite); every other partition stays byte for byte as it was. The new content of the
+    touched partitions is staged first, because a table cannot be overwritten while read.
+    """
+    touched = changes.select("skill").distinct()
+    old = spark.read.parquet(gold_path).join(touched, "skill", "left_semi")
+    apply_gold_change(old, changes).write.mode("overwrite").parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("skill")
+        .parquet(gold_path)
+    )
+
+
+def merge_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Extend a stored SCD2 history with snapshots fetched after it was built.
+
+    Versions of the new snapshots are compared, per id, with the id's current version in
+    ``history``; a changed or first-seen id gets new runs, and its previous current run is
+    closed at the first new run's start. Rows of ids without news are returned unchanged.
+    """
+    current = history.where(F.col("is_current")).select(
+        "id", F.col("version_no").alias("_last_no"), F.col("valid_from").alias("_cur_from"),
+        *[F.col(c).alias(f"_cur_{c}") for c in CONTENT_FIELDS],
+    )
+    fresh = flagged_versions(new_raw).select("id", "snapshot_key", "fetched_at", *CONTENT_FIELDS, "_first", "changed_fields")
+    # The first new version of an id is a change only if it differs from the stored current one.
+    joined = fresh.join(current, "id", "left")
+    same_as_current = None
+    for c in CONTENT_FIELDS:
+        eq = F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
+        same_as_current = eq if same_as_current is None else same_as_current & eq
+    starts_run = F.when(F.col("_first"), F.col("_last_no").isNull() | ~same_as_current).otherwise(
+        F.size("changed_fields") > 0
+    )
+    new_runs = joined.where(starts_run)
+    w = _by_id_in_time()
+    numbered = new_runs.select(
+        "id",
+        (F.coalesce(F.col("_last_no"), F.lit(0)) + F.row_number().over(w)).cast("int").alias("version_no"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(w).alias("valid_to"),
+        *CONTENT_FIELDS,
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    first_new = numbered.groupBy("id").agg(F.min("valid_from").alias("_close_at"))
+    closed = history.join(first_new, "id", "left").select(
+        "id",
+        "version_no",
+        "valid_from",
+        F.when(F.col("is_current") & F.col("_close_at").isNotNull(), F.col("_close_at"))
+        .otherwise(F.col("valid_to"))
+        .alias("valid_to"),
+        *CONTENT_FIELDS,
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    cols = ["id", "version_no", "valid_from", "valid_to", "is_current", *CONTENT_FIELDS]
+    return closed.select(*cols).unionByName(numbered.select(*cols))
