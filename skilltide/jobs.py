@@ -454,3 +454,12 @@ def streaming_feed_landing(spark: SparkSession, root: str) -> DataFrame:
     sink = FS.LandingSink(f"{work}/raw", f"{work}/quarantine")
     FS.run_landing_stream(BS.raw_stream(spark, root, "feed_responses"), sink, f"{work}/_checkpoint")
     return LD.read_landed(spark, sink.raw_root)
+
+
+# ---------------------------------------------------------------- feed tags and locations
+def tag_skill_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return A.tag_skill_agreement(silver_of(spark, root), tb.skill_terms(spark, root))
+
+
+def location_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.location_weekly_counts(S.with_posting_week(bronze_of(spark, root)))

@@ -326,3 +326,52 @@ def skill_substring_only_matches(bronze: DataFrame, vocabulary: Vocabulary, term
         )
         .withColumn("substring_only", F.col("substring_hits") - F.col("word_hits"))
     )
+
+
+# ---------------------------------------------------------------- feed tags and locations
+def tag_skill_agreement(silver: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per vocabulary skill: postings tagged with it by the feed, found in the text, or both.
+
+    A feed tag names the skill when, lower-cased and trimmed, it equals the skill. The
+    counts show how far the text tagger and the feed's own tags agree.
+    """
+    tags = F.array_distinct(F.array_compact(F.transform("tags", lambda t: F.trim(F.lower(t)))))
+    per_posting = silver.select(
+        F.coalesce("skills", F.array().cast("array<string>")).alias("_s"),
+        F.coalesce(tags, F.array().cast("array<string>")).alias("_t"),
+    )
+    both_sides = per_posting.select(
+        F.explode(
+            F.array_union(
+                F.transform("_s", lambda s: F.struct(s.alias("skill"), F.lit(True).alias("text"), F.array_contains("_t", s).alias("tag"))),
+                F.transform(
+                    F.filter("_t", lambda t: ~F.array_contains("_s", t)),
+                    lambda t: F.struct(t.alias("skill"), F.lit(False).alias("text"), F.lit(True).alias("tag")),
+                ),
+            )
+        ).alias("m")
+    )
+    counts = both_sides.groupBy("m.skill").agg(
+        F.count(F.when(F.col("m.tag"), 1)).alias("tagged"),
+        F.count(F.when(F.col("m.text"), 1)).alias("in_text"),
+        F.count(F.when(F.col("m.tag") & F.col("m.text"), 1)).alias("both"),
+    )
+    return (
+        terms.select("skill")
+        .join(counts, "skill", "left")
+        .select(
+            "skill",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tagged", "in_text", "both")],
+        )
+        .withColumn("tag_only", F.col("tagged") - F.col("both"))
+        .withColumn("text_only", F.col("in_text") - F.col("both"))
+    )
+
+
+def location_weekly_counts(weeks: DataFrame) -> DataFrame:
+    """Postings per normalized location and posting week; a missing location is ''."""
+    from skilltide.functions.text import normalize_text
+
+    return weeks.groupBy(normalize_text("location").alias("location"), "ingest_week").agg(
+        F.count(F.lit(1)).alias("postings")
+    )

@@ -453,3 +453,22 @@ BRONZE_AS_OF_SQL = r"""
 WITH cut AS (SELECT to_timestamp(floor((epoch(min(fetched_at)) + epoch(max(fetched_at))) / 2)) AS t FROM raw_postings),
 raw_before AS (SELECT * FROM raw_postings WHERE fetched_at <= (SELECT t FROM cut)),
 """ + BRONZE_CTE.replace("FROM raw_postings", "FROM raw_before") + "\nSELECT * FROM bronze"
+
+TAG_SKILL_AGREEMENT_SQL = "WITH " + SILVER_CTE + r""",
+p AS (
+  SELECT skills,
+         coalesce(list_distinct(list_filter(list_transform(tags, lambda t: trim(lower(t))), lambda t: t IS NOT NULL)), []) AS t
+  FROM silver
+)
+SELECT s.skill,
+       count(*) FILTER (WHERE list_contains(p.t, s.skill)) AS tagged,
+       count(*) FILTER (WHERE list_contains(p.skills, s.skill)) AS in_text,
+       count(*) FILTER (WHERE list_contains(p.t, s.skill) AND list_contains(p.skills, s.skill)) AS "both",
+       count(*) FILTER (WHERE list_contains(p.t, s.skill) AND NOT list_contains(p.skills, s.skill)) AS tag_only,
+       count(*) FILTER (WHERE list_contains(p.skills, s.skill) AND NOT list_contains(p.t, s.skill)) AS text_only
+FROM skill_terms s, p GROUP BY s.skill"""
+
+LOCATION_WEEKLY_COUNTS_SQL = "WITH " + SILVER_CTE + r"""
+SELECT trim(regexp_replace(lower(coalesce(location, '')), '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS location,
+       ingest_week, count(*) AS postings
+FROM silver GROUP BY ALL"""

@@ -44,6 +44,8 @@ NAMES = [
     "label_conflicts",
     "skill_substring_only_matches",
     "repost_groups",
+    "tag_skill_agreement",
+    "location_weekly_counts",
 ]
 
 
