@@ -96,14 +96,14 @@ class LabelRules:
         """Label of the lowest-priority group whose trigger matches as a whole word."""
         out = None
         for _, label, phrases in self.groups.get(target, ()):
-            hit = text.rlike(whole_word_regex(list(phrases)))
+            hit = any_phrase_matches(text, phrases)
             out = F.when(hit, F.lit(label)) if out is None else out.when(hit, F.lit(label))
         return F.lit(UNSPECIFIED) if out is None else out.otherwise(F.lit(UNSPECIFIED))
 
     def matched_labels(self, text: Column, target: str) -> Column:
         """Labels of every group of ``target`` whose trigger matches, by priority."""
         hits = [
-            F.when(text.rlike(whole_word_regex(list(phrases))), F.lit(label))
+            F.when(any_phrase_matches(text, phrases), F.lit(label))
             for _, label, phrases in self.groups.get(target, ())
         ]
         if not hits:
@@ -111,9 +111,22 @@ class LabelRules:
         return F.array_distinct(F.array_compact(F.array(*hits)))
 
 
+def any_phrase_matches(text: Column, phrases) -> Column:
+    """True when one of ``phrases`` occurs in ``text`` as a whole word.
+
+    A whole-word occurrence is first of all a substring, so a cheap ``contains`` scan
+    guards the regular expression, which then runs only on texts that can match.
+    """
+    present = None
+    for p in phrases:
+        c = text.contains(p)
+        present = c if present is None else present | c
+    return present & text.rlike(whole_word_regex(list(phrases)))
+
+
 def phrase_matches(text: Column, phrase: str) -> Column:
     """True when ``phrase`` occurs in ``text`` as a whole word."""
-    return text.rlike(whole_word_regex([phrase]))
+    return any_phrase_matches(text, [phrase])
 
 
 def _automaton_skills(terms: tuple[str, ...]):

@@ -7,11 +7,11 @@ and every window runs over already-aggregated rows bounded by weeks x vocabulary
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.tagging import MAX_DIMENSION_ROWS, UNSPECIFIED, LabelRules, Vocabulary, _bounded_rows, phrase_matches
-from skilltide.functions.text import search_text, whole_word_regex
+from skilltide.functions.text import let, search_text
 from skilltide.operators.trends import top_k_per_group, trend_status, week_over_week
 from skilltide.plans.silver import posting_skills
 
@@ -60,32 +60,41 @@ def untagged_by_week(silver: DataFrame) -> DataFrame:
 def skill_cooccurrence(silver: DataFrame) -> DataFrame:
     """Pairs of skills asked for together, with their Jaccard overlap.
 
-    Pairs are formed inside each posting's sorted skill array, so a posting yields at most
-    C(vocabulary, 2) pairs whatever the data size; no join of postings with postings.
+    Each posting emits its skills alone (``skill_b`` null) and every pair of them, formed
+    inside its sorted skill array, so a posting yields at most C(vocabulary, 2) + vocabulary
+    rows whatever the data size. One aggregate counts both; no join of postings with postings.
     """
-    n = F.size("skills")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.sequence(i + 1, n),
-                lambda j: F.struct(
-                    F.element_at("skills", i).alias("skill_a"), F.element_at("skills", j).alias("skill_b")
+    def pairs_and_singles(skills: Column) -> Column:
+        n = F.size(skills)
+        singles = F.transform(
+            skills, lambda s: F.struct(s.alias("skill_a"), F.lit(None).cast("string").alias("skill_b"))
+        )
+        pairs = F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+                lambda i: F.transform(
+                    F.sequence(i + 1, F.greatest(n, i + 1)),
+                    lambda j: F.struct(
+                        F.element_at(skills, i).alias("skill_a"), F.element_at(skills, j).alias("skill_b")
+                    ),
                 ),
-            ),
+            )
         )
-    )
-    both = (
-        silver.where(n >= 2)
-        .select(F.explode(pairs).alias("p"))
+        return F.when(n >= 2, F.concat(singles, pairs)).otherwise(singles)
+
+    items = let(F.col("skills"), pairs_and_singles)
+    counts = (
+        silver.select(F.explode(items).alias("p"))
         .groupBy("p.skill_a", "p.skill_b")
-        .agg(F.count(F.lit(1)).alias("both"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_skill = posting_skills(silver).groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
-    a = per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("a_postings"))
-    b = per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("b_postings"))
+    per_skill = counts.where(F.col("skill_b").isNull())
+    a = per_skill.select("skill_a", F.col("n").alias("a_postings"))
+    b = per_skill.select(F.col("skill_a").alias("skill_b"), F.col("n").alias("b_postings"))
     return (
-        both.join(a, "skill_a")
+        counts.where(F.col("skill_b").isNotNull())
+        .withColumnRenamed("n", "both")
+        .join(a, "skill_a")
         .join(b, "skill_b")
         .select(
             "skill_a",
@@ -304,7 +313,7 @@ def skill_substring_only_matches(bronze: DataFrame, vocabulary: Vocabulary, term
             *[
                 F.when(
                     t.contains(term),
-                    F.struct(F.lit(term).alias("skill"), t.rlike(whole_word_regex([term])).alias("word")),
+                    F.struct(F.lit(term).alias("skill"), phrase_matches(t, term).alias("word")),
                 )
                 for term in vocabulary.terms
             ]
