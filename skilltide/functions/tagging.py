@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,8 +132,6 @@ def phrase_matches(text: Column, phrase: str) -> Column:
 
 def _automaton_skills(terms: tuple[str, ...]):
     """Pandas UDF matching a large vocabulary with one Aho-Corasick pass per text."""
-    import pandas as pd
-
     vocabulary = list(terms)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))

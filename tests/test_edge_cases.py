@@ -132,3 +132,15 @@ def test_raw_snapshot_files(spark, tmp_path):
     assert {r.fetched_at for r in rows} == {dt.datetime(2026, 8, 15, 12, 30)}
     bronze = B.build_bronze(raw)
     assert sorted(r.id for r in bronze.collect()) == ["1", "2", "3", "4"]
+
+
+def test_large_vocabulary_matches_like_the_inline_one(spark, sf001, tagger):
+    from skilltide.functions.tagging import MAX_INLINE_TERMS, Vocabulary
+
+    # Made-up filler terms push the vocabulary past the inline limit; they never occur.
+    filler = [f"qqzx{i:05d}" for i in range(MAX_INLINE_TERMS + 1)]
+    big = Vocabulary.of(list(tagger.vocabulary.terms) + filler)
+    texts = S.with_search_text(B.build_bronze(tb.raw_postings(spark, sf001))).select("id", "search_text")
+    t = F.col("search_text")
+    got = texts.select("id", tagger.vocabulary.skills(t).alias("inline"), big.skills(t).alias("automaton")).collect()
+    assert got and all(r.inline == r.automaton for r in got)
