@@ -144,3 +144,12 @@ def test_large_vocabulary_matches_like_the_inline_one(spark, sf001, tagger):
     t = F.col("search_text")
     got = texts.select("id", tagger.vocabulary.skills(t).alias("inline"), big.skills(t).alias("automaton")).collect()
     assert got and all(r.inline == r.automaton for r in got)
+
+
+def test_large_run_settings_scale_with_input():
+    from skilltide.settings import MIB, large_run_conf, shuffle_partitions
+
+    assert shuffle_partitions(100 * 1024**4, 8000) == 409600
+    assert shuffle_partitions(10 * MIB, 8) == 16
+    conf = large_run_conf(100 * 1024**4, 8000)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
