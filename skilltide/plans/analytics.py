@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from skilltide.functions.tagging import MAX_DIMENSION_ROWS, UNSPECIFIED, LabelRules, Vocabulary, _bounded_rows, phrase_matches
 from skilltide.functions.text import let, search_text
 from skilltide.operators.trends import top_k_per_group, trend_status, week_over_week
-from skilltide.plans.silver import posting_skills
 
 
 def _share(count_col: str, over: list[str]):
