@@ -82,8 +82,11 @@ def skill_cooccurrence(silver: DataFrame) -> DataFrame:
         return F.when(n >= 2, F.concat(singles, pairs)).otherwise(singles)
 
     items = let(F.col("skills"), pairs_and_singles)
+    # explode_outer plus a null filter: a plain explode would let Catalyst copy the whole
+    # skill matcher into an inferred "non-empty array" filter below this projection.
     counts = (
-        silver.select(F.explode(items).alias("p"))
+        silver.select(F.explode_outer(items).alias("p"))
+        .where(F.col("p").isNotNull())
         .groupBy("p.skill_a", "p.skill_b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -349,7 +352,7 @@ def tag_skill_agreement(silver: DataFrame, terms: DataFrame) -> DataFrame:
         F.coalesce(tags, F.array().cast("array<string>")).alias("_t"),
     )
     both_sides = per_posting.select(
-        F.explode(
+        F.explode_outer(
             F.array_union(
                 F.transform("_s", lambda s: F.struct(s.alias("skill"), F.lit(True).alias("text"), F.array_contains("_t", s).alias("tag"))),
                 F.transform(
@@ -358,7 +361,7 @@ def tag_skill_agreement(silver: DataFrame, terms: DataFrame) -> DataFrame:
                 ),
             )
         ).alias("m")
-    )
+    ).where(F.col("m").isNotNull())
     counts = both_sides.groupBy("m.skill").agg(
         F.count(F.when(F.col("m.tag"), 1)).alias("tagged"),
         F.count(F.when(F.col("m.text"), 1)).alias("in_text"),
