@@ -28,14 +28,31 @@ from skilltide.sources import feed as FD
 from skilltide.sources import landing as LD
 from skilltide.sources import snapshots as SN
 from skilltide.sources import tables as tb
-from skilltide.sources.layers import materialize, read_layer, scratch_path, write_layer
+from skilltide.sources.layers import materialize, path_exists, read_layer, scratch_path, write_layer
 
 log = logging.getLogger("skilltide")
 
 
 # ---------------------------------------------------------------- shared inputs
+LAYERS_SETTING = "skilltide.layers.root"
+
+
+def stored_layer(spark: SparkSession, name: str) -> DataFrame | None:
+    """A layer written by ``weekly_batch_run`` under the folder the session names, if any.
+
+    Setting ``skilltide.layers.root`` to the layers folder of the weekly run lets every view
+    read bronze and silver as stored instead of rebuilding them from raw snapshots.
+    """
+    root = spark.conf.get(LAYERS_SETTING, None)
+    if not root:
+        return None
+    path = f"{root.rstrip('/')}/{name}"
+    return read_layer(spark, path) if path_exists(spark, path) else None
+
+
 def bronze_of(spark: SparkSession, root: str) -> DataFrame:
-    return B.build_bronze(tb.raw_postings(spark, root))
+    stored = stored_layer(spark, "bronze")
+    return stored if stored is not None else B.build_bronze(tb.raw_postings(spark, root))
 
 
 def tagger_of(spark: SparkSession, root: str) -> S.Tagger:
@@ -43,7 +60,8 @@ def tagger_of(spark: SparkSession, root: str) -> S.Tagger:
 
 
 def silver_of(spark: SparkSession, root: str) -> DataFrame:
-    return S.enrich(bronze_of(spark, root), tagger_of(spark, root))
+    stored = stored_layer(spark, "silver")
+    return stored if stored is not None else S.enrich(bronze_of(spark, root), tagger_of(spark, root))
 
 
 def counts_of(spark: SparkSession, root: str) -> DataFrame:

@@ -259,3 +259,18 @@ def test_weekly_run_writes_layers_and_reruns_unchanged(spark, data_dir, tmp_path
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, want(spark, root).collect()))
     again = sorted(map(repr, jobs.weekly_batch_run(spark, root, layers).collect()))
     assert again == first
+
+
+def test_views_read_stored_layers_when_named(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    layers = str(tmp_path / "layers")
+    jobs.weekly_batch_run(spark, root, layers).collect()
+    want = sorted(map(repr, jobs.skill_cooccurrence(spark, root).collect()))
+    spark.conf.set(jobs.LAYERS_SETTING, layers)
+    try:
+        stored = jobs.skill_cooccurrence(spark, root)
+        assert sorted(map(repr, stored.collect())) == want
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "raw_postings" not in plan
+    finally:
+        spark.conf.unset(jobs.LAYERS_SETTING)
