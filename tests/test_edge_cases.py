@@ -153,3 +153,19 @@ def test_large_run_settings_scale_with_input():
     assert shuffle_partitions(10 * MIB, 8) == 16
     conf = large_run_conf(100 * 1024**4, 8000)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_weekly_run_on_rows_without_ids(spark, sf001, tagger, tmp_path):
+    from skilltide.plans import pipeline as P
+
+    # Made-up raw rows for the test: every id is missing.
+    raw = spark.createDataFrame(
+        [("raw/jobs/2026/08/15/jobs_20260815T123000Z.json", dt.datetime(2026, 8, 15, 12, 30), None, "Senior Python Dev")],
+        "snapshot_key string, fetched_at timestamp, id string, position string",
+    )
+    raw = B.to_raw_schema(raw)
+    paths = P.LayerPaths.under(str(tmp_path / "layers"))
+    brief = P.weekly_run(spark, raw, tagger, tb.report_templates(spark, sf001), paths)
+    assert brief.count() == 0
+    for p in (paths.bronze, paths.silver, paths.gold):
+        assert spark.read.parquet(p).count() == 0
