@@ -225,9 +225,15 @@ def missed_weekly_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 def midpoint_fetch_time(raw: DataFrame):
-    """Default cut-off for as-of jobs: halfway between the first and last fetch."""
-    secs = raw.agg(((F.min("fetched_at").cast("double") + F.max("fetched_at").cast("double")) / 2)).scalar()
-    return F.timestamp_seconds(F.floor(secs))
+    """Default cut-off for as-of jobs: halfway between the first and last fetch.
+
+    The one value is computed first and used as a literal, so filters on ``fetched_at``
+    reach the Parquet scan, where row-group statistics skip data outside the range.
+    """
+    mid = raw.agg(
+        F.floor((F.min("fetched_at").cast("double") + F.max("fetched_at").cast("double")) / 2).alias("mid")
+    ).first()["mid"]
+    return F.timestamp_seconds(F.lit(mid).cast("long"))
 
 
 def posting_change_log(spark: SparkSession, root: str) -> DataFrame:
