@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.sources.layers import use_shared_checkpoints
+
 MAX_ROUNDS = 64
 
 
@@ -47,6 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has comparable columns ``u`` and ``v``. Returns ``node, component``.
     """
+    use_shared_checkpoints(edges.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):
         current = _small_star(_large_star(current)).checkpoint()

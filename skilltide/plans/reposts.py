@@ -9,6 +9,7 @@ from skilltide.functions.dates import posting_date
 from skilltide.functions.text import normalize_text, shingles, words
 from skilltide.operators.components import connected_components
 from skilltide.operators.minhash import band_keys, hash_coefficients, shingle_hashes, with_signatures
+from skilltide.sources.layers import use_shared_checkpoints
 
 
 def repost_groups(bronze: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def near_duplicate_postings(
         .where(F.col("_set").isNotNull())
     )
     # Shingling reads every description once; the sets feed four branches below.
+    use_shared_checkpoints(bronze.sparkSession)
     sets = sets.checkpoint()
     # Postings that share a shingle set exactly; the representative is the smallest id.
     reps = sets.groupBy("_set").agg(F.min("id").alias("rep"))

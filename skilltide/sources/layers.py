@@ -43,6 +43,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the session's shared folder if it is not set yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(spark))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared root for tables this run writes."""
     return f"{shared_root(spark)}/skilltide/{name}-{uuid.uuid4().hex[:12]}"
