@@ -472,3 +472,56 @@ LOCATION_WEEKLY_COUNTS_SQL = "WITH " + SILVER_CTE + r"""
 SELECT trim(regexp_replace(lower(coalesce(location, '')), '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS location,
        ingest_week, count(*) AS postings
 FROM silver GROUP BY ALL"""
+
+# Gold as of every successful run, by brute force: each run's rows fetched up to its cut-off.
+HISTORICAL_WEEKLY_REPORTS_SQL = r"""
+WITH cuts AS (
+  SELECT r.run_id, min(p.fetched_at) AS cut
+  FROM trigger_runs r JOIN raw_postings p ON p.snapshot_key = r.snapshot_key
+  WHERE r.status = 'succeeded' GROUP BY r.run_id
+),
+texts AS (SELECT DISTINCT position, description, date FROM raw_postings WHERE id IS NOT NULL),
+tags AS (
+  SELECT position, description, date,
+    coalesce((SELECT list(s.skill ORDER BY s.skill) FROM skill_terms s
+              WHERE contains(lower(concat_ws(' ', t.position, t.description)), s.skill)), []) AS skills,
+    CAST(date_trunc('week', CASE WHEN regexp_matches(date, '(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
+                                 THEN try_cast(substr(date, 1, 10) AS DATE) END) AS DATE) AS ingest_week
+  FROM texts t
+),
+as_of AS (
+  SELECT c.run_id, p.* FROM cuts c JOIN raw_postings p ON p.fetched_at <= c.cut WHERE p.id IS NOT NULL
+),
+bronze AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY run_id, id
+      ORDER BY fetched_at DESC, snapshot_key DESC,
+               position ASC NULLS FIRST, company ASC NULLS FIRST, description ASC NULLS FIRST,
+               location ASC NULLS FIRST, date ASC NULLS FIRST, salary_min ASC NULLS FIRST,
+               salary_max ASC NULLS FIRST, tags ASC NULLS FIRST) AS rn
+    FROM as_of)
+  WHERE rn = 1
+),
+ps AS (
+  SELECT b.run_id, t.ingest_week, unnest(t.skills) AS skill
+  FROM bronze b JOIN tags t
+    ON t.position IS NOT DISTINCT FROM b.position AND t.description IS NOT DISTINCT FROM b.description
+   AND t.date IS NOT DISTINCT FROM b.date
+),
+counts AS (SELECT run_id, ingest_week, skill, count(*) AS job_count FROM ps GROUP BY ALL),
+lagged AS (
+  SELECT *, lag(job_count) OVER (PARTITION BY run_id, skill ORDER BY ingest_week ASC NULLS FIRST) AS prev_week_count
+  FROM counts
+),
+gold AS (
+  SELECT run_id, ingest_week, skill, job_count, prev_week_count,
+         job_count - coalesce(prev_week_count, 0) AS delta,
+         CASE WHEN prev_week_count IS NULL THEN 'new'
+              WHEN job_count - prev_week_count > 0 THEN 'up'
+              WHEN job_count - prev_week_count < 0 THEN 'down' ELSE 'flat' END AS status
+  FROM lagged
+)
+SELECT g.run_id, g.ingest_week, g.skill, g.job_count, g.prev_week_count, g.delta, g.status
+FROM gold g JOIN (SELECT run_id, max(ingest_week) AS w FROM gold GROUP BY run_id) l
+  ON l.run_id = g.run_id AND g.ingest_week = l.w"""
