@@ -525,3 +525,21 @@ gold AS (
 SELECT g.run_id, g.ingest_week, g.skill, g.job_count, g.prev_week_count, g.delta, g.status
 FROM gold g JOIN (SELECT run_id, max(ingest_week) AS w FROM gold GROUP BY run_id) l
   ON l.run_id = g.run_id AND g.ingest_week = l.w"""
+
+# Snapshots as bags of posting rows, each row rendered as JSON, compared as sorted lists.
+RELANDED_SNAPSHOTS_SQL = r"""
+WITH bags AS (
+  SELECT snapshot_key, min(fetched_at) AS t0, count(*) AS n_rows,
+         list(r ORDER BY r) AS bag
+  FROM (
+    SELECT snapshot_key, fetched_at,
+           CAST(to_json({'id': id, 'position': position, 'company': company, 'description': description,
+                         'location': location, 'tags': tags, 'date': date,
+                         'salary_min': salary_min, 'salary_max': salary_max}) AS VARCHAR) AS r
+    FROM raw_postings)
+  GROUP BY snapshot_key
+)
+SELECT a.snapshot_key AS original_key, b.snapshot_key AS copy_key, a.n_rows,
+       CAST(floor(epoch(b.t0) - epoch(a.t0)) AS BIGINT) AS gap_seconds
+FROM bags a JOIN bags b
+  ON a.bag = b.bag AND (a.t0 < b.t0 OR (a.t0 = b.t0 AND a.snapshot_key < b.snapshot_key))"""

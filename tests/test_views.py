@@ -46,6 +46,7 @@ NAMES = [
     "repost_groups",
     "tag_skill_agreement",
     "historical_weekly_reports",
+    "relanded_snapshots",
     "location_weekly_counts",
 ]
 
