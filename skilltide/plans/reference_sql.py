@@ -543,3 +543,32 @@ SELECT a.snapshot_key AS original_key, b.snapshot_key AS copy_key, a.n_rows,
        CAST(floor(epoch(b.t0) - epoch(a.t0)) AS BIGINT) AS gap_seconds
 FROM bags a JOIN bags b
   ON a.bag = b.bag AND (a.t0 < b.t0 OR (a.t0 = b.t0 AND a.snapshot_key < b.snapshot_key))"""
+
+_WHITE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+# Clusters by reachability over star edges from each key group's smallest id.
+REPOST_COMPONENTS_SQL = "WITH RECURSIVE " + BRONZE_CTE + r""",
+n AS (
+  SELECT id,
+    trim(regexp_replace(lower(coalesce(company, '')), '""" + _WHITE + r"""', ' ', 'g')) AS c,
+    trim(regexp_replace(lower(coalesce(position, '')), '""" + _WHITE + r"""', ' ', 'g')) AS p,
+    trim(regexp_replace(lower(coalesce(description, '')), '""" + _WHITE + r"""', ' ', 'g')) AS d,
+    CASE WHEN regexp_matches(date, '(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$') THEN try_cast(substr(date, 1, 10) AS DATE) END AS day
+  FROM bronze
+),
+stars AS (
+  SELECT id, min(id) OVER (PARTITION BY d) AS rep FROM n WHERE len(string_split(d, ' ')) >= 3
+  UNION ALL
+  SELECT id, min(id) OVER (PARTITION BY c, p, day) AS rep FROM n WHERE c <> '' AND p <> '' AND day IS NOT NULL
+),
+edges AS (
+  SELECT id AS u, rep AS v FROM stars WHERE id <> rep
+  UNION SELECT rep AS u, id AS v FROM stars WHERE id <> rep
+),
+reach(node, other) AS (
+  SELECT u, v FROM edges
+  UNION
+  SELECT r.node, e.v FROM reach r JOIN edges e ON e.u = r.other
+),
+comp AS (SELECT node, least(node, min(other)) AS component_id FROM reach GROUP BY node)
+SELECT node AS id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
