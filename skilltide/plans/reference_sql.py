@@ -572,3 +572,17 @@ reach(node, other) AS (
 ),
 comp AS (SELECT node, least(node, min(other)) AS component_id FROM reach GROUP BY node)
 SELECT node AS id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+
+# Merged bronze equals full bronze; the action compares it with bronze up to the cut-off.
+BRONZE_UPSERT_SQL = r"""
+WITH cut AS (SELECT to_timestamp(floor((epoch(min(fetched_at)) + epoch(max(fetched_at))) / 2)) AS t FROM raw_postings),
+raw_before AS (SELECT * FROM raw_postings WHERE fetched_at <= (SELECT t FROM cut)),
+""" + BRONZE_CTE + ",\n" + BRONZE_CTE.replace("bronze AS (", "old_bronze AS (").replace("FROM raw_postings", "FROM raw_before") + r"""
+SELECT n.id, n.position, n.company, n.description, n.location, n.tags, n.date, n.salary_min, n.salary_max,
+       CASE WHEN o.id IS NULL THEN 'insert'
+            WHEN n.position IS NOT DISTINCT FROM o.position AND n.company IS NOT DISTINCT FROM o.company
+             AND n.description IS NOT DISTINCT FROM o.description AND n.location IS NOT DISTINCT FROM o.location
+             AND n.tags IS NOT DISTINCT FROM o.tags AND n.date IS NOT DISTINCT FROM o.date
+             AND n.salary_min IS NOT DISTINCT FROM o.salary_min AND n.salary_max IS NOT DISTINCT FROM o.salary_max
+            THEN 'keep' ELSE 'update' END AS action
+FROM bronze n LEFT JOIN old_bronze o ON o.id = n.id"""

@@ -48,6 +48,7 @@ NAMES = [
     "historical_weekly_reports",
     "relanded_snapshots",
     "repost_components",
+    "bronze_upsert",
     "location_weekly_counts",
 ]
 
