@@ -586,3 +586,25 @@ SELECT n.id, n.position, n.company, n.description, n.location, n.tags, n.date, n
              AND n.salary_min IS NOT DISTINCT FROM o.salary_min AND n.salary_max IS NOT DISTINCT FROM o.salary_max
             THEN 'keep' ELSE 'update' END AS action
 FROM bronze n LEFT JOIN old_bronze o ON o.id = n.id"""
+
+
+def _gold_chain_over(source: str, prefix: str) -> str:
+    """The gold CTE chain reading ``source`` instead of raw_postings, names prefixed."""
+    chain = GOLD_CTE.replace("FROM raw_postings", f"FROM {source}")
+    for name in ("bronze", "texts", "silver", "posting_skills", "counts", "lagged", "gold"):
+        chain = chain.replace(f"\n{name} AS (", f"\n{prefix}{name} AS (").replace(f"FROM {name}", f"FROM {prefix}{name}")
+    return chain
+
+
+# Gold over the rows fetched up to the cut-off against gold over all rows, row by row.
+GOLD_INCREMENTAL_REFRESH_SQL = r"""
+WITH cut AS (SELECT to_timestamp(floor((epoch(min(fetched_at)) + epoch(max(fetched_at))) / 2)) AS t FROM raw_postings),
+raw_before AS (SELECT * FROM raw_postings WHERE fetched_at <= (SELECT t FROM cut)),
+""" + _gold_chain_over("raw_before", "o_") + ",\n" + GOLD_CTE + r"""
+SELECT coalesce(n.ingest_week, o.ingest_week) AS ingest_week, coalesce(n.skill, o.skill) AS skill,
+       CASE WHEN o.skill IS NULL THEN 'added' WHEN n.skill IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.job_count AS old_job_count, n.job_count, n.prev_week_count, n.delta, n.status
+FROM gold n FULL JOIN o_gold o ON n.skill = o.skill AND n.ingest_week IS NOT DISTINCT FROM o.ingest_week
+WHERE o.skill IS NULL OR n.skill IS NULL
+   OR n.job_count IS DISTINCT FROM o.job_count OR n.prev_week_count IS DISTINCT FROM o.prev_week_count
+   OR n.delta IS DISTINCT FROM o.delta OR n.status IS DISTINCT FROM o.status"""

@@ -49,6 +49,7 @@ NAMES = [
     "relanded_snapshots",
     "repost_components",
     "bronze_upsert",
+    "gold_incremental_refresh",
     "location_weekly_counts",
 ]
 
