@@ -71,3 +71,16 @@ def test_feed_landing_stream_lands_each_response_once(spark, data_dir, tmp_path)
     assert _rows(LD.read_landed(spark, sink.raw_root)) == _rows(FD.landed_postings(responses))
     quarantined = spark.read.parquet(sink.quarantine_root).drop("batch")
     assert _rows(quarantined) == _rows(FD.quarantine(responses))
+
+
+def test_streaming_jobs_match_the_batch_statements(spark, data_dir):
+    from skilltide.plans import reference_sql as Q
+    from tests.compare import assert_same, duck
+
+    root = f"{data_dir}/sf0.01"
+    for job, sql in (
+        (jobs.streaming_bronze_ingest, Q.BRONZE_INGEST_SQL),
+        (jobs.streaming_weekly_skill_counts, Q.WEEKLY_SKILL_COUNTS_SQL),
+        (jobs.streaming_gold_trends, Q.GOLD_TRENDS_SQL),
+    ):
+        assert_same(job(spark, root), duck(root), sql)
