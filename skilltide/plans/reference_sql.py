@@ -608,3 +608,48 @@ FROM gold n FULL JOIN o_gold o ON n.skill = o.skill AND n.ingest_week IS NOT DIS
 WHERE o.skill IS NULL OR n.skill IS NULL
    OR n.job_count IS DISTINCT FROM o.job_count OR n.prev_week_count IS DISTINCT FROM o.prev_week_count
    OR n.delta IS DISTINCT FROM o.delta OR n.status IS DISTINCT FROM o.status"""
+
+# Elements of array bodies that are objects with an "id" key, typed like the posting schema.
+DROP_NOTICES_SQL = r"""
+WITH arr AS (
+  SELECT response_id, body FROM feed_responses
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+el AS (
+  SELECT response_id, i, json_extract(body, '$[' || i || ']') AS e
+  FROM (SELECT response_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM arr)
+)
+SELECT response_id, CAST(i AS INTEGER) AS element_index,
+       CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN json_extract_string(e, '$.id')
+            WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract(e, '$.id') AS VARCHAR)
+       END AS id,
+       json_type(e, '$.id') = 'NULL' AS null_id
+FROM el WHERE json_type(e) = 'OBJECT' AND list_contains(json_keys(e), 'id')"""
+
+# Responses that land nothing, with the first reason that applies.
+FEED_QUARANTINE_SQL = r"""
+WITH r AS (
+  SELECT response_id, fetched_at, status_code, body,
+         body IS NOT NULL AND json_valid(body) AS ok_json
+  FROM feed_responses
+),
+postings AS (
+  SELECT response_id, count(*) FILTER (WHERE json_type(e) = 'OBJECT' AND list_contains(json_keys(e), 'id')) AS n
+  FROM (SELECT response_id, json_extract(body, '$[' || i || ']') AS e
+        FROM (SELECT response_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+              FROM r WHERE ok_json AND json_type(body) = 'ARRAY'))
+  GROUP BY response_id
+),
+reasons AS (
+  SELECT r.response_id, r.fetched_at, r.status_code,
+    CASE WHEN r.status_code <> 200 THEN 'status'
+         WHEN r.body IS NULL OR regexp_matches(r.body, '^\s*$') THEN 'no_body'
+         WHEN NOT r.ok_json THEN 'malformed'
+         WHEN json_type(r.body) <> 'ARRAY' THEN 'not_array'
+         WHEN coalesce(p.n, 0) = 0 THEN 'no_postings' END AS reason,
+    CASE WHEN r.ok_json AND json_type(r.body) = 'ARRAY' THEN CAST(json_array_length(r.body) AS INTEGER) END AS len
+  FROM r LEFT JOIN postings p USING (response_id)
+)
+SELECT response_id, fetched_at, status_code, reason,
+       CASE WHEN reason = 'no_postings' THEN len END AS n_elements
+FROM reasons WHERE reason IS NOT NULL"""

@@ -81,3 +81,14 @@ def test_landing_round_trip(spark, data_dir, folder, tmp_path):
     # Appending again keeps the first landing and adds the second, never replacing it.
     LD.land(landed, root)
     assert LD.read_landed(spark, root).count() == 2 * landed.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_feed_statements_in_sql(spark, data_dir, folder):
+    from skilltide import jobs
+    from skilltide.plans import reference_sql as Q
+    from tests.compare import assert_same, duck
+
+    root = f"{data_dir}/{folder}"
+    assert_same(jobs.drop_notices(spark, root), duck(root), Q.DROP_NOTICES_SQL)
+    assert_same(jobs.feed_quarantine(spark, root), duck(root), Q.FEED_QUARANTINE_SQL)
