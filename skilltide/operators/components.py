@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from skilltide.sources.layers import use_shared_checkpoints
 
-MAX_ROUNDS = 64
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -38,10 +36,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge points at a node that itself points lower."""
-    parents = edges.select(F.col("u").alias("v")).distinct()
-    pointing_at_child = edges.select("v").join(parents, "v", "left_semi")
-    return pointing_at_child.limit(1).count() == 0
+    """True when every node that has a parent has one only, and no parent has a parent itself."""
+    children = edges.groupBy("u").agg(F.count("*").alias("parents"))
+    two_parents = children.where("parents > 1").select("u")
+    pointing_at_child = edges.select(F.col("v").alias("u")).join(children, "u", "left_semi")
+    return two_parents.unionByName(pointing_at_child).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,13 +49,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has comparable columns ``u`` and ``v``. Returns ``node, component``.
     """
     use_shared_checkpoints(edges.sparkSession)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    downward = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    current = downward.where(F.col("u") != F.col("v")).distinct().checkpoint()
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.unionByName(roots)
