@@ -1,7 +1,7 @@
 """Byte-level BPE over Arrow text columns by a pair occurrence index.
 
 Texts are cut into pieces as the GPT-2 pattern cuts them, equal pieces are encoded once, and
-all distinct pieces of a partition's batch are merged together: an index maps each mergeable
+all new pieces of a partition's next texts are merged together: an index maps each mergeable
 pair to every position where it occurs, ranks are applied in ascending order at all their
 positions at once, and each merge moves only the pairs beside it to new index entries.
 
@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from skilltide.llm.textscan import TextBlock, blocks, list_array
 
 END, SPACE, BLANK, LETTER, NUMBER, OTHER = range(6)
+GROUP_BYTES = 8 << 20  # text whose new pieces are merged together
+KNOWN_PIECES = 1_500_000  # encoded pieces that a process remembers before it starts anew
+
 # What may follow an apostrophe as one piece, in the pattern's own order.
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
@@ -96,6 +99,7 @@ class ByteBpe:
         self._piece_size = np.array([len(p) for p in pieces])
         self._piece_start = np.cumsum(self._piece_size) - self._piece_size
         self.classes = _character_classes(path)
+        self._forget()
         self.follow = [c.encode() for c in CONTRACTIONS]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -238,25 +242,52 @@ class ByteBpe:
         if not seen:
             return list_array(np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64))
         keys = np.concatenate(seen, axis=1)
+        distinct, first, inverse = np.unique(keys[0], return_index=True, return_inverse=True)
         size = np.concatenate(lengths)
-        where = np.append(0, np.cumsum(size))
-        _, first, inverse = np.unique(keys[0], return_index=True, return_inverse=True)
-        data = _gather(np.concatenate(pool), where[first], size[first])
-        ids, bounds = self.merge(data, np.append(0, np.cumsum(size[first])))
-        added = keys[1][first]
-        if (added >= 0).any():
-            width = np.where(added >= 0, 1, np.diff(bounds))
-            moved = np.append(0, np.cumsum(width))
-            fixed = _gather(ids, bounds[:-1], width)
-            fixed[moved[:-1][added >= 0]] = added[added >= 0]
-            ids, bounds = fixed, moved
+        where = np.cumsum(size) - size
+        at = self._find(distinct)
+        if (at < 0).any():
+            if len(self._known) + len(distinct) > KNOWN_PIECES:
+                self._forget()
+                at = np.full(len(distinct), -1)
+            new = first[at < 0]
+            data = _gather(np.concatenate(pool), where[new], size[new])
+            self._learn(distinct[at < 0], keys[1][new], data, np.append(0, np.cumsum(size[new])))
+            at = self._find(distinct)
         offset = np.cumsum([0, *(len(k[0]) for k in seen[:-1])])
-        piece = np.concatenate([inverse[o + p] for o, p in zip(offset, parts, strict=True)])
-        width = np.diff(bounds)[piece]
-        tokens = _gather(ids.astype(np.int32), bounds[piece], width)
+        piece = at[np.concatenate([inverse[o + p] for o, p in zip(offset, parts, strict=True)])]
+        width = self._known_size[piece]
+        tokens = _gather(self._known_ids, self._known_start[piece], width)
         ends = np.append(0, np.cumsum(width))
         return list_array(tokens, ends[np.append(0, np.cumsum(np.concatenate(counts)))])
 
+    def _forget(self) -> None:
+        """Start the table of encoded pieces, sorted by hash, anew."""
+        self._known = np.zeros(0, dtype=np.int64)
+        self._known_start = np.zeros(0, dtype=np.int64)
+        self._known_size = np.zeros(0, dtype=np.int64)
+        self._known_ids = np.zeros(0, dtype=np.int32)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each hash in the table of encoded pieces, or -1."""
+        if not len(self._known):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self._known, keys), len(self._known) - 1)
+        return np.where(self._known[at] == keys, at, -1)
+
+    def _learn(self, keys: np.ndarray, added: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> None:
+        """Encode new pieces, sorted by hash, and enter them; ``added`` holds the ids of added tokens."""
+        ids, bounds = self.merge(data, bounds)
+        size = np.diff(bounds)
+        special = added >= 0
+        size[special] = 1
+        ids[bounds[:-1][special]] = added[special]
+        place = np.searchsorted(self._known, keys)
+        self._known = np.insert(self._known, place, keys)
+        self._known_start = np.insert(self._known_start, place, bounds[:-1] + len(self._known_ids))
+        self._known_size = np.insert(self._known_size, place, size)
+        self._known_ids = np.append(self._known_ids, ids.astype(np.int32))
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Text of every id list ``ids[bounds[i]:bounds[i + 1]]``; bytes that form no character become U+FFFD."""
         size = self._piece_size[ids]
@@ -284,12 +315,13 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _with(df: DataFrame, field: T.StructField, make) -> DataFrame:
-    """Append one column that ``make`` computes from each Arrow batch."""
+def _with(df: DataFrame, source: str, field: T.StructField, make) -> DataFrame:
+    """Append one column that ``make`` computes from column ``source``, some rows at a time."""
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, make(batch)], [*batch.schema.names, field.name])
+            for part in blocks(batch, source, GROUP_BYTES):
+                yield pa.RecordBatch.from_arrays([*part.columns, make(part)], [*part.schema.names, field.name])
 
     kept = [f for f in df.schema.fields if f.name != field.name]
     return df.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(run, T.StructType([*kept, field]))
@@ -304,7 +336,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     if ids == text:
         raise ValueError("ids and text must be different columns")
     field = T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)
-    return _with(df, field, lambda batch: load(vocabulary).encode(batch, text))
+    return _with(df, text, field, lambda batch: load(vocabulary).encode(batch, text))
 
 
 def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -318,4 +350,4 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", decoded: str =
         size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         return load(vocabulary).decode(lists.flatten().to_numpy(), np.append(0, np.cumsum(size)).astype(np.int64))
 
-    return _with(df, T.StructField(decoded, T.StringType(), False), make)
+    return _with(df, ids, T.StructField(decoded, T.StringType(), False), make)

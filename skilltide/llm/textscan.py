@@ -117,8 +117,13 @@ def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
 
 
 def blocks(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part's texts hold ``max_bytes`` at most, or one text."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch so that each part's texts hold ``max_bytes`` at most, or one text.
+
+    Of a column of number lists, each number counts as four bytes.
+    """
+    values = batch.column(column)
+    lengths = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    lengths = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths.astype(np.int64))
     start = 0
     while start < len(lengths):
