@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from skilltide.llm.textscan import TextBlock, blocks, list_array
 
 END, SPACE, BLANK, LETTER, NUMBER, OTHER = range(6)
-GROUP_BYTES = 8 << 20  # text whose new pieces are merged together
+GROUP_BYTES = 4 << 20  # text whose new pieces are merged together
 KNOWN_PIECES = 1_500_000  # encoded pieces that a process remembers before it starts anew
 
 # What may follow an apostrophe as one piece, in the pattern's own order.

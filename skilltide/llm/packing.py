@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.textscan import list_array
 
-BUFFER_TOKENS = 4 << 20
+BUFFER_TOKENS = 1 << 20
 
 
 class RoomIndex:
