@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date that is exactly YYYY-MM-DD, optionally followed by 'T' and anything.
-_ISO_DATE_PREFIX = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+_ISO_DATE_PREFIX = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z"
 
 
 def posting_date(date: Column | str = "date") -> Column:

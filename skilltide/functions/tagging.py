@@ -4,16 +4,12 @@ Both tables are small dimension tables (dozens of rows). They are read once, che
 against a size bound, and compiled into native Spark expressions: one ``contains`` per
 skill and one whole-word ``rlike`` per (target, priority) group. That keeps matching in
 the JVM, inside whole-stage code generation, with no Python per row.
-
-A vocabulary too large to unroll into one expression is matched instead by an
-Aho-Corasick automaton inside an Arrow-batched pandas UDF (same substring semantics).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +18,6 @@ from skilltide.functions.text import whole_word_regex
 
 UNSPECIFIED = "unspecified"
 
-# Largest vocabulary unrolled into one expression; larger ones use the automaton.
-MAX_INLINE_TERMS = 2000
 # Largest vocabulary or rule table read to the driver at all.
 MAX_DIMENSION_ROWS = 200_000
 
@@ -59,8 +53,6 @@ class Vocabulary:
         """Sorted distinct vocabulary terms occurring in ``text`` as substrings; never null."""
         if not self.terms:
             return F.array().cast(T.ArrayType(T.StringType()))
-        if len(self.terms) > MAX_INLINE_TERMS:
-            return _automaton_skills(self.terms)(F.coalesce(text, F.lit("")))
         hits = [F.when(text.contains(term), F.lit(term)) for term in self.terms]
         return F.array_compact(F.array(*hits))
 
@@ -128,35 +120,3 @@ def any_phrase_matches(text: Column, phrases) -> Column:
 def phrase_matches(text: Column, phrase: str) -> Column:
     """True when ``phrase`` occurs in ``text`` as a whole word."""
     return any_phrase_matches(text, [phrase])
-
-
-def _automaton_skills(terms: tuple[str, ...]):
-    """Pandas UDF matching a large vocabulary with one Aho-Corasick pass per text."""
-    vocabulary = list(terms)
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def match(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(tuple(vocabulary))
-        out = []
-        for text in texts:
-            found = {value for _, value in automaton.iter(text)} if text else set()
-            out.append(sorted(found))
-        return pd.Series(out)
-
-    return match
-
-
-_AUTOMATA: dict = {}
-
-
-def _automaton(terms: tuple[str, ...]):
-    key = hash(terms)
-    if key not in _AUTOMATA:
-        import ahocorasick
-
-        a = ahocorasick.Automaton()
-        for t in terms:
-            a.add_word(t, t)
-        a.make_automaton()
-        _AUTOMATA[key] = a
-    return _AUTOMATA[key]

@@ -73,10 +73,13 @@ def gold_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- bronze
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Build bronze from every landed snapshot and replace the stored bronze table."""
+def bronze_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Build bronze from every landed snapshot and replace the bronze table at ``path``.
+
+    This and the other layer jobs write to a new folder of their own if no path is given.
+    """
     raw, observation = B.observe_raw(tb.raw_postings(spark, root))
-    path = scratch_path(spark, "bronze")
+    path = path or scratch_path(spark, "bronze")
     write_layer(B.build_bronze(raw), path)
     metrics = observation.get
     log.info("bronze: %s raw rows, %s dropped for a null id", metrics["raw_rows"], metrics["null_id_rows"])
@@ -112,10 +115,10 @@ def posting_week(spark: SparkSession, root: str) -> DataFrame:
     return S.with_posting_week(bronze_of(spark, root)).select("id", "date", "posting_date", "ingest_week")
 
 
-def silver_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Tag bronze and replace the stored silver table."""
-    path = scratch_path(spark, "silver")
-    write_layer(silver_of(spark, root), path)
+def silver_enrich(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Tag the bronze rows of the raw snapshots and replace the silver table at ``path``."""
+    path = path or scratch_path(spark, "silver")
+    write_layer(S.enrich(B.build_bronze(tb.raw_postings(spark, root)), tagger_of(spark, root)), path)
     return read_layer(spark, path)
 
 
@@ -128,10 +131,11 @@ def weekly_skill_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts_of(spark, root)
 
 
-def gold_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Count and compare per week and skill, replacing the stored gold table."""
-    path = scratch_path(spark, "gold")
-    write_layer(gold_of(spark, root), path)
+def gold_trends(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Count and compare per week and skill, replacing the gold table at ``path``."""
+    path = path or scratch_path(spark, "gold")
+    silver = S.enrich(B.build_bronze(tb.raw_postings(spark, root)), tagger_of(spark, root))
+    write_layer(G.gold_trends(G.weekly_skill_counts(silver)), path)
     return read_layer(spark, path)
 
 
@@ -173,6 +177,22 @@ def feed_schema_parse(spark: SparkSession, root: str) -> DataFrame:
     return FD.schema_parse(tb.feed_responses(spark, root))
 
 
+def raw_snapshot_scan(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the successful feed bodies as raw snapshot files below ``path``, then read those files.
+
+    One row per object element, typed by the posting schema; files that hold no valid array are
+    logged and give none.
+    """
+    path = path or scratch_path(spark, "raw_snapshots")
+    LD.land_bodies(tb.feed_responses(spark, root), path)
+    bodies = LD.read_bodies(spark, path)
+    for row in FD.invalid_bodies(bodies).toLocalIterator():
+        log.warning("no valid JSON array in %s of response %s", row["snapshot_key"], row["response_id"])
+    elements = FD.feed_elements(bodies).where(F.col("_obj").isNotNull())
+    columns = ["response_id", "snapshot_key", "fetched_at", "element_index", *SCHEMA.POSTING_FIELDS]
+    return FD.typed_postings(elements).select(*columns)
+
+
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return FD.quarantine(tb.feed_responses(spark, root))
 
@@ -275,29 +295,44 @@ def bronze_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return B.bronze_as_of(raw, as_of if as_of is not None else midpoint_fetch_time(raw))
 
 
-def bronze_upsert(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Build bronze up to the cut-off, then merge the later snapshots into it by id."""
+def bronze_upsert(spark: SparkSession, root: str, cutoff=None, path: str | None = None) -> DataFrame:
+    """Merge the snapshots fetched after the cut-off into the bronze table at ``path``.
+
+    A table that does not exist yet is first built from the earlier snapshots. Returns the merged
+    rows with what happened to each.
+    """
     raw = tb.raw_postings(spark, root)
     c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
     c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
-    path = scratch_path(spark, "bronze_before")
-    write_layer(B.build_bronze(raw.where(F.col("fetched_at") <= c)), path)
-    return B.upsert_bronze(read_layer(spark, path), raw.where(F.col("fetched_at") > c))
+    path = path or scratch_path(spark, "bronze")
+    if not path_exists(spark, path):
+        write_layer(B.build_bronze(raw.where(F.col("fetched_at") <= c)), path)
+    # The merge is stored before it replaces the table that it was computed from.
+    merged = materialize(B.upsert_bronze(read_layer(spark, path), raw.where(F.col("fetched_at") > c)), "bronze_merged")
+    write_layer(merged.select(*SCHEMA.POSTING_FIELDS), path)
+    return merged
+
 
+def gold_incremental_refresh(spark: SparkSession, root: str, cutoff=None, path: str | None = None) -> DataFrame:
+    """Bring the gold table at ``path`` up to date with snapshots after the cut-off.
 
-def gold_incremental_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Gold rows that changed once snapshots after the cut-off arrived."""
+    Returns the gold rows that changed. Only postings that the new snapshots add or alter are
+    tagged: their old versions are taken off the stored counts and their new ones added.
+    """
     raw = tb.raw_postings(spark, root)
     c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
     c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
     tagger = tagger_of(spark, root)
-    work = scratch_path(spark, "gold_refresh")
-    H.gold_as_of(raw, c, tagger).write.partitionBy("skill").parquet(f"{work}/gold")
-    old = read_layer(spark, f"{work}/gold").select(*SCHEMA.GOLD_COLUMNS)
-    changes_path = f"{work}/changes"
-    H.gold_change(old, G.gold_trends(G.weekly_skill_counts(S.enrich(B.build_bronze(raw), tagger)))).write.parquet(changes_path)
-    changes = read_layer(spark, changes_path)
-    H.refresh_gold_table(spark, f"{work}/gold", changes, f"{work}/staging")
+    path = path or scratch_path(spark, "gold")
+    before = materialize(B.build_bronze(raw.where(F.col("fetched_at") <= c)), "bronze_before")
+    if not path_exists(spark, path):
+        write_layer(G.gold_trends(G.weekly_skill_counts(S.enrich(before, tagger))), path)
+    old = read_layer(spark, path).select(*SCHEMA.GOLD_COLUMNS)
+    merged = materialize(B.upsert_bronze(before, raw.where(F.col("fetched_at") > c)), "bronze_merged")
+    altered = merged.where(F.col("action") != "keep")
+    counts = H.updated_counts(old, before.join(altered.select("id"), "id", "left_semi"), altered, tagger)
+    changes = materialize(H.gold_change(old, G.gold_trends(counts)), "gold_changes")
+    write_layer(materialize(H.apply_gold_change(old, changes), "gold_refreshed"), path)
     return changes
 
 
@@ -319,9 +354,13 @@ def salary_by_skill(spark: SparkSession, root: str) -> DataFrame:
     return A.salary_by_skill(silver_of(spark, root))
 
 
+def salary_trends(spark: SparkSession, root: str) -> DataFrame:
+    return A.salary_trends(silver_of(spark, root))
+
+
 def approx_salary_quantiles_by_skill(spark: SparkSession, root: str) -> DataFrame:
     rows = A.usable_salary(silver_of(spark, root)).select(
-        ((F.col("salary_min") + F.col("salary_max")) / 2).alias("mid"), F.explode_outer("skills").alias("skill")
+        ((F.col("salary_min").cast("double") + F.col("salary_max")) / 2).alias("mid"), F.explode_outer("skills").alias("skill")
     ).where(F.col("skill").isNotNull())
     q = log_bucket_quantiles(rows, "skill", "mid", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return q.select("skill", F.col("n").alias("n_postings"), "p25", "p50", "p75")

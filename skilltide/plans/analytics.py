@@ -134,7 +134,7 @@ def salary_by_skill(silver: DataFrame) -> DataFrame:
     rows = usable_salary(silver).select(
         "salary_min", "salary_max", F.explode_outer("skills").alias("skill")
     ).where(F.col("skill").isNotNull())
-    mid = (F.col("salary_min") + F.col("salary_max")) / 2
+    mid = (F.col("salary_min").cast("double") + F.col("salary_max")) / 2
     return rows.groupBy("skill").agg(
         F.count(F.lit(1)).alias("n_postings"),
         F.avg("salary_min").alias("avg_min"),
@@ -145,6 +145,20 @@ def salary_by_skill(silver: DataFrame) -> DataFrame:
     )
 
 
+def salary_trends(silver: DataFrame) -> DataFrame:
+    """Median salary midpoint per week and skill, against the skill's previous observed week."""
+    mid = (F.col("salary_min").cast("double") + F.col("salary_max")) / 2
+    rows = usable_salary(silver).select("ingest_week", mid.alias("mid"), F.explode_outer("skills").alias("skill"))
+    weekly = (
+        rows.where(F.col("skill").isNotNull())
+        .groupBy("ingest_week", "skill")
+        .agg(F.count(F.lit(1)).alias("n_postings"), F.median("mid").alias("median_mid"))
+    )
+    in_time = Window.partitionBy("skill").orderBy(F.col("ingest_week").asc_nulls_first())
+    compared = weekly.withColumn("prev_week_median", F.lag("median_mid").over(in_time))
+    return compared.withColumn("delta", F.col("median_mid") - F.col("prev_week_median"))
+
+
 def skill_category_weekly_counts(silver: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Postings per (week, category) touching it, and the category's skill mentions.
 

@@ -284,7 +284,7 @@ def historical_latest_weeks(raw: DataFrame, runs: DataFrame, tagger: Tagger) ->
     marks = times.select("_t", F.lit(None).cast("long").alias("run_id"), F.lit(0).alias("_k")).unionByName(
         cuts.select(F.col("_cut").alias("_t"), "run_id", F.lit(1).alias("_k"))
     )
-    ahead = Window.orderBy("_t", "_k").rowsBetween(0, Window.unboundedFollowing)
+    ahead = Window.orderBy("_t", "_k", "_ri").rowsBetween(0, Window.unboundedFollowing)
     run_order = Window.orderBy("_cut", "run_id")
     ordered_runs = cuts.select("run_id", "_cut", F.row_number().over(run_order).alias("_ri"))
     bucket_of = (
@@ -338,28 +338,14 @@ def _intervals(best: DataFrame, tagger: Tagger) -> DataFrame:
     )
 
 
-def gold_as_of(raw: DataFrame, cutoff: Column, tagger: Tagger) -> DataFrame:
-    silver = enrich(build_bronze(raw.where(F.col("fetched_at") <= cutoff)), tagger)
-    return gold_trends(weekly_skill_counts(silver))
-
-
-def refresh_gold_table(spark, gold_path: str, changes: DataFrame, staging_path: str) -> None:
-    """Apply ``gold_change`` rows to a gold table stored partitioned by skill.
-
-    Only the skill partitions that hold a change are rewritten (dynamic partition
-    overwrite); every other partition stays byte for byte as it was. The new content of the
-    touched partitions is staged first, because a table cannot be overwritten while read.
-    """
-    touched = changes.select("skill").distinct()
-    old = spark.read.parquet(gold_path).join(touched, "skill", "left_semi")
-    apply_gold_change(old, changes).write.mode("overwrite").parquet(staging_path)
-    (
-        spark.read.parquet(staging_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("skill")
-        .parquet(gold_path)
-    )
+def updated_counts(gold: DataFrame, old_rows: DataFrame, new_rows: DataFrame, tagger: Tagger) -> DataFrame:
+    """Weekly skill counts behind ``gold`` after ``old_rows`` of bronze gave way to ``new_rows``."""
+    columns = ["ingest_week", "skill", "job_count"]
+    total = gold.select(*columns)
+    for rows, sign in ((old_rows, -1), (new_rows, 1)):
+        counts = weekly_skill_counts(enrich(rows.select(*POSTING_FIELDS), tagger))
+        total = total.unionByName(counts.select("ingest_week", "skill", (F.col("job_count") * sign).alias("job_count")))
+    return total.groupBy("ingest_week", "skill").agg(F.sum("job_count").alias("job_count")).where(F.col("job_count") > 0)
 
 
 def merge_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:

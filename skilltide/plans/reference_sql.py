@@ -299,6 +299,13 @@ SELECT skill, count(*) AS n_postings, avg(salary_min) AS avg_min, avg(salary_max
        avg((salary_min + salary_max) / 2) AS avg_mid, min(salary_min) AS lowest_min, max(salary_max) AS highest_max
 FROM u GROUP BY skill"""
 
+SALARY_TRENDS_SQL = "WITH " + SILVER_CTE + r""",
+u AS (SELECT ingest_week, (CAST(salary_min AS DOUBLE) + salary_max) / 2 AS mid, unnest(skills) AS skill FROM silver
+      WHERE salary_min IS NOT NULL AND salary_max IS NOT NULL AND salary_min > 0 AND salary_min <= salary_max),
+m AS (SELECT ingest_week, skill, count(*) AS n_postings, median(mid) AS median_mid FROM u GROUP BY ALL)
+SELECT *, lag(median_mid) OVER w AS prev_week_median, median_mid - lag(median_mid) OVER w AS delta
+FROM m WINDOW w AS (PARTITION BY skill ORDER BY ingest_week NULLS FIRST)"""
+
 SKILL_FIRST_LAST_SEEN_SQL = "WITH " + POSTING_SKILLS_CTE + r"""
 SELECT skill, min(ingest_week) AS first_week, max(ingest_week) AS last_week, count(ingest_week) AS weeks_observed,
        coalesce(sum(job_count) FILTER (WHERE ingest_week IS NOT NULL), 0) AS dated_postings,

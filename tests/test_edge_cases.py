@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import posting_date, week_start
+from skilltide.plans import analytics as A
 from skilltide.plans import bronze as B
 from skilltide.plans import gold as G
 from skilltide.plans import silver as S
@@ -134,18 +135,6 @@ def test_raw_snapshot_files(spark, tmp_path):
     assert sorted(r.id for r in bronze.collect()) == ["1", "2", "3", "4"]
 
 
-def test_large_vocabulary_matches_like_the_inline_one(spark, sf001, tagger):
-    from skilltide.functions.tagging import MAX_INLINE_TERMS, Vocabulary
-
-    # Made-up filler terms push the vocabulary past the inline limit; they never occur.
-    filler = [f"qqzx{i:05d}" for i in range(MAX_INLINE_TERMS + 1)]
-    big = Vocabulary.of(list(tagger.vocabulary.terms) + filler)
-    texts = S.with_search_text(B.build_bronze(tb.raw_postings(spark, sf001))).select("id", "search_text")
-    t = F.col("search_text")
-    got = texts.select("id", tagger.vocabulary.skills(t).alias("inline"), big.skills(t).alias("automaton")).collect()
-    assert got and all(r.inline == r.automaton for r in got)
-
-
 def test_large_run_settings_scale_with_input():
     from skilltide.settings import MIB, large_run_conf, shuffle_partitions
 
@@ -169,3 +158,15 @@ def test_weekly_run_on_rows_without_ids(spark, sf001, tagger, tmp_path):
     assert brief.count() == 0
     for p in (paths.bronze, paths.silver, paths.gold):
         assert spark.read.parquet(p).count() == 0
+
+
+def test_small_faults(spark):
+    # Made-up values: text behind a date, and salaries near the largest integer.
+    dates = spark.createDataFrame([("2026-08-10\n",), ("2026-08-10",)], "date string")
+    assert [r.d for r in dates.select(posting_date("date").alias("d")).collect()] == [None, dt.date(2026, 8, 10)]
+    top = 2**63 - 1
+    silver = spark.createDataFrame(
+        [(None, top, top, ["go"]), (None, 1, 3, ["go"])], "ingest_week date, salary_min long, salary_max long, skills array<string>"
+    )
+    assert A.salary_by_skill(silver).first().avg_mid == float(top) / 2 + 1
+    assert A.salary_trends(silver).first().median_mid == float(top) / 2 + 1

@@ -5,14 +5,16 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import itertools
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from skilltide import jobs
+from skilltide.operators.components import connected_components
 from skilltide.operators.sketches import log_bucket_quantiles
-from skilltide.plans import history as H
+from skilltide.plans import bronze as B
 from skilltide.plans import quality as QL
 from skilltide.plans import reposts as RP
 from skilltide.sources import tables as tb
@@ -239,14 +241,55 @@ def test_upsert_equals_full_rebuild(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_incremental_gold_applies_to_full_gold(spark, data_dir, folder):
+def test_incremental_gold_applies_to_full_gold(spark, data_dir, folder, tmp_path):
     root = f"{data_dir}/{folder}"
-    raw = tb.raw_postings(spark, root)
-    tagger = jobs.tagger_of(spark, root)
-    old = H.gold_as_of(raw, jobs.midpoint_fetch_time(raw), tagger)
-    changes = jobs.gold_incremental_refresh(spark, root)
-    applied = H.apply_gold_change(old, changes)
-    assert sorted(map(repr, applied.collect())) == sorted(map(repr, jobs.gold_of(spark, root).collect()))
+    for name, cutoff in (("midpoint", None), ("early", "1990-01-01")):
+        path = str(tmp_path / name)
+        changes = jobs.gold_incremental_refresh(spark, root, cutoff, path)
+        stored = spark.read.parquet(path)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, jobs.gold_of(spark, root).collect()))
+        assert cutoff is None or changes.where("change <> 'added'").isEmpty()
+
+
+def test_incremental_gold_drops_a_skill_that_is_gone(spark, data_dir, tmp_path):
+    # A made-up posting whose only skill is edited away.
+    day = lambda d: dt.datetime(2026, 8, d)
+    raw = B.to_raw_schema(
+        spark.createDataFrame(
+            [("a", day(3), "1", "python"), ("a", day(3), "2", "java"), ("b", day(10), "1", "writer")],
+            "snapshot_key string, fetched_at timestamp, id string, position string",
+        )
+    )
+    root = str(tmp_path / "tables")
+    raw.write.parquet(f"{root}/raw_postings.parquet")
+    for table in ("skill_terms", "label_rules"):
+        spark.read.parquet(f"{data_dir}/sf0.01/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    changes = jobs.gold_incremental_refresh(spark, root, "2026-08-05", str(tmp_path / "gold"))
+    assert [(r.skill, r.change) for r in changes.collect()] == [("python", "removed")]
+    assert [r.skill for r in spark.read.parquet(str(tmp_path / "gold")).collect()] == ["java"]
+
+
+def test_long_chains_form_one_cluster(spark):
+    chain = spark.createDataFrame([(1, 5), (5, 7), (7, 9), (9, 2)], "u long, v long")
+    assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(n, 1) for n in (1, 2, 5, 7, 9)}
+    rng = random.Random(4)
+    edges = [(rng.randrange(200), rng.randrange(200)) for _ in range(150)]
+    label = list(range(200))
+    for _ in label:
+        for u, v in edges:
+            label[u] = label[v] = min(label[u], label[v])
+    got = connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
+    assert sorted((r.node, r.component) for r in got) == sorted((n, label[n]) for n in {n for u, v in edges if u != v for n in (u, v)})
+
+
+@pytest.mark.parametrize("job", ["bronze_ingest", "silver_enrich", "gold_trends"])
+def test_layer_jobs_replace_the_table_at_a_path(spark, data_dir, tmp_path, job):
+    path = str(tmp_path / "table")
+    run = getattr(jobs, job)
+    first = sorted(map(repr, run(spark, f"{data_dir}/sf0.001", path).collect()))
+    assert sorted(map(repr, run(spark, f"{data_dir}/sf0.001", path).collect())) == first
+    changed = sorted(map(repr, run(spark, f"{data_dir}/odd", path).collect()))
+    assert changed == sorted(map(repr, run(spark, f"{data_dir}/odd").collect())) != first
 
 
 def test_weekly_run_writes_layers_and_reruns_unchanged(spark, data_dir, tmp_path):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from skilltide.sources import feed as FD
@@ -92,3 +95,14 @@ def test_feed_statements_in_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_same(jobs.drop_notices(spark, root), duck(root), Q.DROP_NOTICES_SQL)
     assert_same(jobs.feed_quarantine(spark, root), duck(root), Q.FEED_QUARANTINE_SQL)
+
+
+def test_text_behind_the_array_and_repeated_keys(spark):
+    # Made-up bodies: trailing text is malformed JSON, a repeated key is not.
+    bodies = [(1, '[{"id":"1"}] xx'), (2, '[{"id":"1","slug":1,"slug":2}]'), (3, '[{"id":"2","tags":{"b":1,"a":[2]}}]')]
+    rows = [(i, dt.datetime(2026, 8, 3), "u", 200, b) for i, b in bodies]
+    df = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, source_url string, status_code int, body string")
+    assert [(r.response_id, r.reason) for r in FD.quarantine(df).collect()] == [(1, "malformed")]
+    assert sorted(r.response_id for r in FD.landed_postings(df).collect()) == [2, 3]
+    errors = {(r.response_id, r.field): json.loads(r.value_json) for r in FD.field_errors(df).collect()}
+    assert errors == {(3, "tags"): {"b": 1, "a": [2]}}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from skilltide import jobs
@@ -84,3 +86,21 @@ def test_streaming_jobs_match_the_batch_statements(spark, data_dir):
         (jobs.streaming_gold_trends, Q.GOLD_TRENDS_SQL),
     ):
         assert_same(job(spark, root), duck(root), sql)
+
+
+def test_stream_survives_batches_without_skills(spark, data_dir, tmp_path):
+    tagger = jobs.tagger_of(spark, f"{data_dir}/sf0.01")
+    sink = BS.UpsertSink(str(tmp_path / "tables"), tagger, buckets=4)
+    live = str(tmp_path / "live")
+
+    # Made-up versions of one posting: no skill, then one, then none again.
+    for day, title in enumerate(["Writer", "python", "Writer"], start=1):
+        row = [(f"k{day}", dt.datetime(2026, 8, day), "1", title)]
+        raw = B.to_raw_schema(spark.createDataFrame(row, "snapshot_key string, fetched_at timestamp, id string, position string"))
+        raw.coalesce(1).write.mode("append").parquet(live)
+        stream = spark.readStream.schema(raw.schema).parquet(live)
+        BS.run_bronze_stream(spark, stream, sink, str(tmp_path / "checkpoint"))
+        want = ["python"] if title == "python" else []
+        assert [r.skill for r in BS.read_counts(spark, sink).collect()] == want
+        assert [r.skill for r in BS.read_gold(spark, sink).collect()] == want
+    assert spark.read.parquet(sink.counts_path).select("batch").distinct().count() == 2

@@ -24,6 +24,7 @@ NAMES = [
     "company_weekly_postings",
     "company_top_skills",
     "salary_by_skill",
+    "salary_trends",
     "skill_first_last_seen",
     "calendar_week_trends",
     "skill_moving_average",
