@@ -13,7 +13,6 @@ its three worst distinct words.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,8 +154,8 @@ def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     table = np.zeros((len(known) + 1, len(landmarks)))
     np.add.at(table, (column, mark), weight)
     out = np.zeros((len(words), len(landmarks)))
-    for at in range(0, len(words), 2000):
-        word, triple, weight = _explicit(words[at : at + 2000])
+    for at in range(0, len(words), 400):
+        word, triple, weight = _explicit(words[at : at + 400])
         place = np.minimum(np.searchsorted(known, triple), len(known) - 1)
         hit = known[place] == triple
         np.add.at(out, word[hit] + at, table[place[hit]] * weight[hit, None])
@@ -169,47 +168,51 @@ def train(texts: list[str], toxic: list[bool]) -> Model:
     label = np.array(toxic, dtype=bool)
     if not label.any() or label.all():
         return nothing
+    number: dict[bytes, int] = {}
     bags = []
     for text in texts:
         kind, _ = _characters(TextBlock(pa.array([text], pa.string())))
-        bags.append(sorted({w for w in kind.tobytes().split(b"\0") if len(w) - w.count(_OTHER) >= 3}))
+        words = {w for w in kind.tobytes().split(b"\0") if len(w) - w.count(_OTHER) >= 3}
+        bags.append(np.array(sorted(number.setdefault(w, len(number)) for w in words), dtype=np.int32))
+    vocabulary = list(number)
+    del number
     to_learn = np.arange(len(bags)) % 3 > 0  # the rest sets the weights of the worst words
-
-    seen: dict[bytes, list[int]] = {}
-    for i in np.flatnonzero(to_learn):
-        for w in bags[i]:
-            seen.setdefault(w, [0, 0])[int(label[i])] += 1
+    in_toxic, in_clean = (
+        np.bincount(np.concatenate([bags[i] for i in np.flatnonzero(to_learn & (label == v))] or [[]]).astype(int), minlength=len(vocabulary))
+        for v in (True, False)
+    )
     share = label[to_learn].mean()
-    rank = {w: math.log((t + 0.1) / (c + 0.1) * (1 - share) / share) * math.log1p(t) for w, (c, t) in seen.items()}
-    vocabulary = list(seen)
-    clean = sorted((w for w in vocabulary if seen[w][0]), key=lambda w: (-seen[w][0], w))
+    rank = np.log((in_toxic + 0.1) / (in_clean + 0.1) * (1 - share) / share) * np.log1p(in_toxic)
+    clean = np.flatnonzero(in_clean)
+    clean = clean[np.argsort(-in_clean[clean], kind="stable")]
+    spelled = lambda ids: [vocabulary[i] for i in ids]
     model = nothing
     for _ in range(ROUNDS):
         # The words that speak most for the label in each toxic text, and the clean words nearest to those.
-        witness = [w for i in np.flatnonzero(to_learn & label) for w in sorted(bags[i], key=rank.get)[-WORST:]]
-        count: dict[bytes, int] = {}
-        for w in witness:
-            count[w] = count.get(w, 0) + 1
-        bad = sorted((w for w in count if not seen[w][0]), key=lambda w: (-count[w], w))
-        if not bad:
+        witness = [bags[i][np.argsort(rank[bags[i]], kind="stable")[-WORST:]] for i in np.flatnonzero(to_learn & label)]
+        count = np.bincount(np.concatenate(witness or [[]]).astype(int), minlength=len(vocabulary))
+        bad = np.flatnonzero((count > 0) & (in_clean == 0))
+        if not len(bad) or not len(clean):
             return model
-        confusing = sorted(clean, key=lambda w: (-rank[w], w))[: 2 * FIT_TEXTS]
-        good = list(dict.fromkeys(clean[: 2 * FIT_TEXTS] + confusing))
-        marks = bad[: LANDMARKS // 2] + confusing[: LANDMARKS // 4]
-        marks = list(dict.fromkeys(marks + clean[: LANDMARKS - len(marks)]))
+        bad = bad[np.argsort(-count[bad], kind="stable")]
+        confusing = clean[np.argsort(-rank[clean], kind="stable")[: 2 * FIT_TEXTS]]
+        good = np.union1d(clean[: 2 * FIT_TEXTS], confusing)
+        marks = np.concatenate([bad[: LANDMARKS // 2], confusing[: LANDMARKS // 4], clean[: LANDMARKS // 4]])
+        marks = spelled(np.unique(marks))
         value, vector = np.linalg.eigh(_kernel(marks, marks))
         vector = vector[:, value > 1e-6] / np.sqrt(value[value > 1e-6])
         y = np.array([1.0] * len(bad) + [-1.0] * len(good))
-        features = _with_one(_kernel(bad + good, marks) @ vector)
+        features = _with_one(_kernel(spelled(bad) + spelled(good), marks) @ vector)
         # A word that explains many toxic texts weighs more than one picked for want of a better.
-        votes = np.array([count[w] ** 2.0 for w in bad])
+        votes = count[bad] ** 2.0
         balance = np.concatenate([votes / votes.sum(), np.full(len(good), 1 / len(good))]) / 2
         w = _newton(features, y, balance, "hinge", 1e-4)
         mark, triple, weight = _explicit(marks)
         triples = np.bincount(triple, weight * (vector @ w[:-1])[mark], minlength=CLASSES**3)
         model = Model(triples.astype(np.float32), nothing.words)
-        kind = np.frombuffer(b"\0".join([*vocabulary, b""]), dtype=np.uint8)
-        rank = dict(zip(vocabulary, model.word_scores(kind, _word_starts(kind)).tolist(), strict=True))
+        for at in range(0, len(vocabulary), 20_000):
+            kind = np.frombuffer(b"\0".join([*vocabulary[at : at + 20_000], b""]), dtype=np.uint8)
+            rank[at : at + 20_000] = model.word_scores(kind, _word_starts(kind))
 
     held = np.flatnonzero(~to_learn)
     worst = [model.worst_words(TextBlock(pa.array([texts[i]], pa.string())))[0] for i in held]
