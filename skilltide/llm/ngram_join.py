@@ -77,37 +77,60 @@ def shingle_sets(block: TextBlock, size: int) -> list[np.ndarray]:
     return found
 
 
-def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: set size, a hash of the set, its bitmap and its tile keys."""
+def _signatures(documents: DataFrame, size: int) -> DataFrame:
+    """Per text: set size, a hash of the set and its bitmap."""
 
     def run(batches):
         for batch in batches:
             for part in blocks(batch, "_text"):
                 sets = shingle_sets(TextBlock(part.column("_text")), size)
-                bands = size_bands(percent, max(map(len, sets), default=1))
-                bands = np.append(bands, size_bands(percent, int(bands[-1]) + 1)[-1])
                 bits = np.zeros((len(sets), BITMAP_WORDS * 64), dtype=np.uint8)
-                keys, whole = [], []
                 for i, s in enumerate(sets):
                     bits[i, (s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = 1
-                    whole.append(SliceHasher(s)(np.array([0]), np.array([len(s)]))[0])
-                    b = int(np.searchsorted(bands, len(s)))
-                    own = [_tile_keys(s, k, int(bands[k]), percent) for k in (b, b + 1)] if len(s) else []
-                    keys.append(np.concatenate(own) if own else np.zeros(0, dtype=np.uint64))
                 packed = np.packbits(bits, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(np.array(whole, dtype=np.uint64).view(np.int64)),
+                        pa.array(_set_hashes(sets)),
                         *(pa.array(packed[:, w].copy()) for w in range(BITMAP_WORDS)),
-                        list_array(np.concatenate(keys).view(np.int64), np.cumsum([0, *map(len, keys)])),
                     ],
-                    ["doc_id", "n_shingles", "set_hash", *_bitmap(), "tiles"],
+                    ["doc_id", "n_shingles", "set_hash", *_bitmap()],
                 )
 
     bitmap = ", ".join(f"{b} long" for b in _bitmap())
-    return documents.mapInArrow(run, f"doc_id long, n_shingles long, set_hash long, {bitmap}, tiles array<long>")
+    return documents.mapInArrow(run, f"doc_id long, n_shingles long, set_hash long, {bitmap}")
+
+
+def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    whole = [SliceHasher(s)(np.array([0]), np.array([len(s)]))[0] for s in sets]
+    return np.array(whole, dtype=np.uint64).view(np.int64)
+
+
+def _tiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per text: the hash of its set and its tile keys.
+
+    The keys take about as much room as the texts, so they are made anew where they are used
+    rather than stored with the signatures.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for part in blocks(batch, "_text"):
+                sets = shingle_sets(TextBlock(part.column("_text")), size)
+                bands = size_bands(percent, max(map(len, sets), default=1))
+                bands = np.append(bands, size_bands(percent, int(bands[-1]) + 1)[-1])
+                keys = []
+                for s in sets:
+                    b = int(np.searchsorted(bands, len(s)))
+                    own = [_tile_keys(s, k, int(bands[k]), percent) for k in (b, b + 1)] if len(s) else []
+                    keys.append(np.concatenate(own) if own else np.zeros(0, dtype=np.uint64))
+                lists = list_array(np.concatenate(keys).view(np.int64), np.cumsum([0, *map(len, keys)]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(_set_hashes(sets)), lists], ["doc_id", "set_hash", "tiles"]
+                )
+
+    return documents.mapInArrow(run, "doc_id long, set_hash long, tiles array<long>")
 
 
 def _bitmap() -> list[str]:
@@ -165,7 +188,7 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
     if their texts are equal, and otherwise tie the texts' groups together.
     """
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("_text"))
-    sketches = materialize(_sketches(docs, size, percent), "sketches")
+    sketches = materialize(_signatures(docs, size), "signatures")
 
     # One node, the smallest id, for all texts with the same set.
     same = ["n_shingles", "set_hash"]
@@ -176,7 +199,8 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
     heads = filled.join(firsts, ["doc_id", "set_hash"], "left_semi")
     signatures = heads.select(F.col("doc_id").alias("node"), "n_shingles", *_bitmap())
 
-    keyed = heads.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"))
+    tiled = _tiles(docs, size, percent).join(firsts, ["doc_id", "set_hash"], "left_semi")
+    keyed = tiled.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"))
     by_tile = Window.partitionBy("tile")
     first, last = F.min("node").over(by_tile), F.max("node").over(by_tile)
     shared = keyed.select("tile", "node", first.alias("hub"), last.alias("_last")).where("hub < _last")
