@@ -19,9 +19,10 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.llm.hash_filter import HashFilter
 from skilltide.llm.textscan import SliceHasher, TextBlock, blocks, list_array, lower_ascii, mix
 from skilltide.operators.components import connected_components
 from skilltide.sources.layers import materialize
@@ -107,8 +108,8 @@ def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array(whole, dtype=np.uint64).view(np.int64)
 
 
-def _tiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: the hash of its set and its tile keys.
+def _tiles(documents: DataFrame, size: int, percent: int, only: HashFilter | None = None) -> DataFrame:
+    """Per text: the hash of its set and its tile keys, but for those that ``only`` rules out.
 
     The keys take about as much room as the texts, so they are made anew where they are used
     rather than stored with the signatures.
@@ -124,7 +125,8 @@ def _tiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 for s in sets:
                     b = int(np.searchsorted(bands, len(s)))
                     own = [_tile_keys(s, k, int(bands[k]), percent) for k in (b, b + 1)] if len(s) else []
-                    keys.append(np.concatenate(own) if own else np.zeros(0, dtype=np.uint64))
+                    own = np.concatenate(own) if own else np.zeros(0, dtype=np.uint64)
+                    keys.append(own if only is None else own[only(own)])
                 lists = list_array(np.concatenate(keys).view(np.int64), np.cumsum([0, *map(len, keys)]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(_set_hashes(sets)), lists], ["doc_id", "set_hash", "tiles"]
@@ -199,12 +201,14 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
     heads = filled.join(firsts, ["doc_id", "set_hash"], "left_semi")
     signatures = heads.select(F.col("doc_id").alias("node"), "n_shingles", *_bitmap())
 
-    tiled = _tiles(docs, size, percent).join(firsts, ["doc_id", "set_hash"], "left_semi")
-    keyed = tiled.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"))
-    by_tile = Window.partitionBy("tile")
-    first, last = F.min("node").over(by_tile), F.max("node").over(by_tile)
-    shared = keyed.select("tile", "node", first.alias("hub"), last.alias("_last")).where("hub < _last")
-    shared = materialize(shared.select("tile", "node", "hub"), "tiles")
+    def keyed(only: HashFilter | None = None) -> DataFrame:
+        tiled = _tiles(docs, size, percent, only).join(firsts, ["doc_id", "set_hash"], "left_semi")
+        return tiled.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"))
+
+    # Tiles are first reduced to their ends, before any shuffle: one may hold a third of all texts.
+    ends = keyed().groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
+    hubs = materialize(ends.where("hub < _last").select("tile", "hub"), "hubs")
+    shared = materialize(keyed(HashFilter(hubs, "tile")).join(hubs, "tile"), "tiles")
 
     def links(candidates: DataFrame) -> DataFrame:
         """Pass pairs ``u, v`` through the bitmaps and then the exact overlap."""
@@ -220,8 +224,8 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
     # What the first texts left open: pairs of a tile that are not yet in one component.
     placed = shared.join(parts.withColumnRenamed("component", "part"), "node", "left")
     placed = placed.select("tile", "node", F.coalesce("part", "node").alias("part"))
-    split = F.min("part").over(by_tile) < F.max("part").over(by_tile)
-    open_tiles = placed.withColumn("_open", split).where("_open").drop("_open").join(signatures, "node")
+    split = placed.groupBy("tile").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
+    open_tiles = placed.join(split.select("tile"), "tile", "left_semi").join(signatures, "node")
     open_tiles = materialize(open_tiles, "open")
     left, right = open_tiles.alias("l"), open_tiles.alias("r")
     across = (F.col("l.tile") == F.col("r.tile")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.part") != F.col("r.part"))
