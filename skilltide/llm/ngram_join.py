@@ -14,7 +14,7 @@ large group of near copies never expands into all its pairs.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 import numpy as np
@@ -49,14 +49,21 @@ def tiles(band_size: int, percent: int) -> tuple[int, int]:
     return 1 + spare + differences, spare
 
 
-def _tile_keys(shingles: np.ndarray, band: int, band_size: int, percent: int) -> np.ndarray:
-    """A hash of the elements in each tile of a sorted set of hashes."""
+@cache
+def _tile_limits(band: int, band_size: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Inner limits of a band's tiles in the hash range, a salt for each tile, and the spare ones."""
     n, spare = tiles(band_size, percent)
-    limits = (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64)
+    return (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64), mix(np.arange(n) + (band << 32)), spare
+
+
+def _tile_keys(shingles: np.ndarray, band: int, band_size: int, percent: int) -> np.ndarray:
+    """A hash of the elements in each tile of a sorted set of hashes: their sum, salted."""
+    limits, salts, spare = _tile_limits(band, band_size, percent)
     cuts = np.concatenate([[0], np.searchsorted(shingles, limits), [len(shingles)]])
-    keys = SliceHasher(shingles)(cuts[:-1], cuts[1:]) ^ mix(np.arange(n) + (band << 32))
-    empty = cuts[1:] == cuts[:-1]
-    return keys if empty.sum() > spare else keys[~empty]
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(shingles)])[cuts]
+    keys = (sums[1:] - sums[:-1]) ^ salts
+    filled = cuts[1:] > cuts[:-1]
+    return keys[filled] if len(keys) - np.count_nonzero(filled) <= spare else keys
 
 
 def shingle_sets(block: TextBlock, size: int) -> list[np.ndarray]:
@@ -67,15 +74,19 @@ def shingle_sets(block: TextBlock, size: int) -> list[np.ndarray]:
     """
     start, end = block.words()
     words = block.hasher(lower_ascii(block.data))(start, end)
-    counts = np.bincount(block.text_of(start), minlength=block.n_texts)
-    ends = np.cumsum(counts)
-    hasher = SliceHasher(words)
-    found = []
-    for stop, count in zip(ends.tolist(), counts.tolist(), strict=True):
-        length = min(size, count)
-        first = np.arange(stop - count, stop - length + 1) if count else np.zeros(0, dtype=np.int64)
-        found.append(np.unique(hasher(first, first + length)))
-    return found
+    text = block.text_of(start)
+    counts = np.bincount(text, minlength=block.n_texts)
+    stop = np.cumsum(counts)
+    begin = stop - counts
+    first = np.flatnonzero(np.arange(len(words)) <= np.maximum(stop - size, begin)[text])
+    text = text[first]
+    grams = SliceHasher(words)(first, np.minimum(first + size, stop[text]))
+    bounds = np.searchsorted(text, np.arange(block.n_texts + 1))
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        grams[a:b].sort()
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+    return np.split(grams[new], np.searchsorted(text[new], np.arange(1, block.n_texts)))
 
 
 def _signatures(documents: DataFrame, size: int) -> DataFrame:
@@ -86,8 +97,8 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
             for part in blocks(batch, "_text"):
                 sets = shingle_sets(TextBlock(part.column("_text")), size)
                 bits = np.zeros((len(sets), BITMAP_WORDS * 64), dtype=np.uint8)
-                for i, s in enumerate(sets):
-                    bits[i, (s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = 1
+                bit = np.concatenate(sets) % np.uint64(BITMAP_WORDS * 64)
+                bits[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), bit.astype(np.int64)] = 1
                 packed = np.packbits(bits, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -104,8 +115,8 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    whole = [SliceHasher(s)(np.array([0]), np.array([len(s)]))[0] for s in sets]
-    return np.array(whole, dtype=np.uint64).view(np.int64)
+    """A hash of each set: the sum of its elements, which are hashes themselves."""
+    return mix([s.sum(dtype=np.uint64) for s in sets]).view(np.int64)
 
 
 def _tiles(documents: DataFrame, size: int, percent: int, only: HashFilter | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BASE = 0x2545F4914F6CDD1D
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = mix(np.arange(256))
 _powers = {}
 
@@ -57,10 +58,11 @@ class SliceHasher:
         with np.errstate(over="ignore"):
             self._sums = np.zeros(n + 1, dtype=np.uint64)
             np.cumsum(values * _power_table(_BASE, n), out=self._sums[1:])
-        self._inverse = _power_table(pow(_BASE, -1, 1 << 64), n + 1)
+        self._inverse = _power_table(_INVERSE_BASE, n + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return self.joined(start, end, end, end)
+        with np.errstate(over="ignore"):
+            return mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
     def joined(self, start: np.ndarray, end: np.ndarray, start2: np.ndarray, end2: np.ndarray) -> np.ndarray:
         """Hash of a slice followed by a second slice that lies behind it."""
