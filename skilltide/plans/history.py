@@ -25,14 +25,6 @@ def _by_id_in_time() -> Window:
     return Window.partitionBy("id").orderBy("fetched_at", "snapshot_key")
 
 
-def _same_content(prefix_a: str, prefix_b: str) -> Column:
-    same = None
-    for c in CONTENT_FIELDS:
-        eq = F.col(f"{prefix_a}{c}").eqNullSafe(F.col(f"{prefix_b}{c}"))
-        same = eq if same is None else same & eq
-    return same
-
-
 def snapshot_times(raw: DataFrame) -> DataFrame:
     """Each snapshot key with its least fetch time (one row per landed file)."""
     return raw.groupBy("snapshot_key").agg(F.min("fetched_at").alias("fetched_at"))
@@ -111,33 +103,31 @@ def scd2_history(raw: DataFrame) -> DataFrame:
 def snapshot_diff(raw: DataFrame) -> DataFrame:
     """Per snapshot after the first: ids added, removed, changed and unchanged vs the previous.
 
-    Each version row is sent twice, as itself and as the predecessor of the next snapshot,
-    and one aggregate per (snapshot, id) decides its class: no join of versions with versions.
+    One per-id window compares each version with the id's own versions before and after it. An id
+    that skips the next snapshot counts as removed there, one that skipped the previous as added.
     The snapshot order itself is a window over the distinct keys (one per fetch).
     """
-    order = snapshot_times(raw)
     seq = Window.orderBy("fetched_at", "snapshot_key")
-    order = order.select(
+    order = snapshot_times(raw).select(
         "snapshot_key", "fetched_at",
         F.lag("snapshot_key").over(seq).alias("prev_key"),
         F.lead("snapshot_key").over(seq).alias("next_key"),
     )
-    v = versions(raw).drop("fetched_at").join(order.select("snapshot_key", "next_key"), "snapshot_key")
-    content = F.struct(*CONTENT_FIELDS)
-    as_current = v.select(F.col("snapshot_key").alias("_s"), "id", content.alias("_cur"), F.lit(None).alias("_prev"))
-    as_previous = v.where(F.col("next_key").isNotNull()).select(
-        F.col("next_key").alias("_s"), "id", F.lit(None).alias("_cur"), content.alias("_prev")
+    v = flagged_versions(raw).select(
+        "snapshot_key",
+        F.col("_prev_key").alias("_before"),
+        F.lead("snapshot_key").over(_by_id_in_time()).alias("_after"),
+        (F.size("changed_fields") > 0).alias("_changed"),
     )
-    both = _union_versions(as_current, as_previous)
-    per_id = both.groupBy("_s", "id").agg(F.first("_cur", ignorenulls=True).alias("c"), F.first("_prev", ignorenulls=True).alias("p"))
-    cls = (
-        F.when(F.col("p").isNull(), F.lit("added"))
-        .when(F.col("c").isNull(), F.lit("removed"))
-        .when(_struct_equal("c", "p"), F.lit("unchanged"))
-        .otherwise(F.lit("changed"))
+    v = v.join(order.drop("fetched_at"), "snapshot_key")
+    stays = F.when(F.col("_changed"), "changed").otherwise("unchanged")
+    here = F.when(F.col("_before").eqNullSafe(F.col("prev_key")), stays).otherwise("added")
+    gone = F.when(~F.col("_after").eqNullSafe(F.col("next_key")), "removed")
+    events = F.array(
+        F.struct(F.col("snapshot_key").alias("key"), here.alias("cls")), F.struct(F.col("next_key").alias("key"), gone.alias("cls"))
     )
-    counts = per_id.select(F.col("_s").alias("snapshot_key"), cls.alias("_cls")).groupBy("snapshot_key").agg(
-        *[F.count(F.when(F.col("_cls") == k, 1)).alias(k) for k in ("added", "removed", "changed", "unchanged")]
+    counts = v.select(F.explode(events).alias("e")).groupBy(F.col("e.key").alias("snapshot_key")).agg(
+        *[F.count(F.when(F.col("e.cls") == k, 1)).alias(k) for k in ("added", "removed", "changed", "unchanged")]
     )
     return (
         order.where(F.col("prev_key").isNotNull())
@@ -151,21 +141,6 @@ def snapshot_diff(raw: DataFrame) -> DataFrame:
     )
 
 
-def _union_versions(cur: DataFrame, prev: DataFrame) -> DataFrame:
-    struct_type = cur.schema["_cur"].dataType
-    a = cur.select("_s", "id", "_cur", F.lit(None).cast(struct_type).alias("_prev"))
-    b = prev.select("_s", "id", F.lit(None).cast(struct_type).alias("_cur"), "_prev")
-    return a.unionByName(b)
-
-
-def _struct_equal(a: str, b: str) -> Column:
-    same = None
-    for c in CONTENT_FIELDS:
-        eq = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        same = eq if same is None else same & eq
-    return same
-
-
 def posting_lifetimes(raw: DataFrame) -> DataFrame:
     """First and last fetch, snapshots and whether still listed, per id.
 
@@ -326,16 +301,18 @@ def historical_latest_weeks(raw: DataFrame, runs: DataFrame, tagger: Tagger) ->
 
 
 def _intervals(best: DataFrame, tagger: Tagger) -> DataFrame:
-    """Each winner row tagged, valid from its fetch until the id's next fetch (or open)."""
-    w = Window.partitionBy("id").orderBy("fetched_at")
-    timed = best.select("fetched_at", *POSTING_FIELDS).withColumn("_to", F.lead("fetched_at").over(w))
-    t = F.col("_text")
-    return timed.withColumn("_text", search_text()).select(
+    """Each winner row tagged, valid from its fetch until the id's next fetch (or open).
+
+    Rows are tagged first, so the per-id window carries skills and week instead of descriptions.
+    """
+    tagged = best.select("id", "fetched_at", "date", search_text().alias("_text")).select(
+        "id",
         F.col("fetched_at").alias("_from"),
-        "_to",
-        tagger.vocabulary.skills(t).alias("skills"),
+        tagger.vocabulary.skills(F.col("_text")).alias("skills"),
         week_start(posting_date("date")).alias("ingest_week"),
     )
+    w = Window.partitionBy("id").orderBy("_from")
+    return tagged.select("_from", F.lead("_from").over(w).alias("_to"), "skills", "ingest_week")
 
 
 def updated_counts(gold: DataFrame, old_rows: DataFrame, new_rows: DataFrame, tagger: Tagger) -> DataFrame:

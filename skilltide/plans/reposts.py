@@ -78,10 +78,12 @@ def near_duplicate_postings(
     )
     # Shingling reads every description once; the sets feed four branches below.
     use_shared_checkpoints(bronze.sparkSession)
-    sets = sets.checkpoint()
-    # Postings that share a shingle set exactly; the representative is the smallest id.
-    reps = sets.groupBy("_set").agg(F.min("id").alias("rep"))
-    members = sets.join(reps, "_set").select("id", "rep")
+    sets = sets.withColumn("_key", F.sha2(F.concat_ws("\n", "_set"), 256)).checkpoint()
+    # Postings that share a shingle set exactly, known by its digest; the representative is the
+    # smallest id.
+    firsts = sets.groupBy("_key").agg(F.min("id").alias("rep"))
+    members = sets.select("id", "_key").join(firsts, "_key").select("id", "rep")
+    reps = sets.join(firsts.select(F.col("rep").alias("id")), "id", "left_semi").select(F.col("id").alias("rep"), "_set")
     exact = (
         members.alias("a")
         .join(members.alias("b"), "rep")
@@ -94,7 +96,7 @@ def near_duplicate_postings(
     signed = with_signatures(hashed, "rep", "_h", coefficients)
     buckets = signed.select("rep", F.explode(band_keys(F.col("signature"), bands, rows)).alias("k")).select(
         "rep", "k.band", "k.bucket"
-    )
+    ).checkpoint()
     candidates = (
         buckets.alias("x")
         .join(buckets.alias("y"), ["band", "bucket"])
