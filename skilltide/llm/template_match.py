@@ -4,13 +4,17 @@ Texts are reduced to templates: numbers, names and units become typed placeholde
 words their lower-case form. Windows of template words are joined by hash between documents
 and benchmark items. What stands in the placeholders is then compared: in a re-parameterised
 copy each original value is replaced by one new value throughout, in a chance match it is not.
+A document may hold a template several times with other values, so each occurrence counts alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.hash_filter import HashFilter
@@ -65,8 +69,9 @@ def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def template_windows(texts: DataFrame, sizes: list[int], only: HashFilter | None = None) -> DataFrame:
-    """``id, size, at, window, slots`` of every run of template words of the given sizes.
+    """``id, text, size, at, window, slots`` of every run of template words of the given sizes.
 
+    ``text`` is a hash of the whole text, which tells apart texts that share an id or have none.
     Runs in which placeholders outnumber other words say too little and are left out, as are
     those that ``only`` rules out.
     """
@@ -89,15 +94,42 @@ def template_windows(texts: DataFrame, sizes: list[int], only: HashFilter | None
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("id").take(pa.array(text[first])),
+                            part.column("text").take(pa.array(text[first])),
                             pa.array(np.full(len(first), size, dtype=np.int32)),
                             pa.array(first - np.searchsorted(text, text[first])),
                             pa.array(window.view(np.int64)),
                             list_array(slots.view(np.int64), np.arange(len(first) + 1) * size),
                         ],
-                        ["id", "size", "at", "window", "slots"],
+                        ["id", "text", "size", "at", "window", "slots"],
                     )
 
-    return texts.mapInArrow(run, "id long, size int, at long, window long, slots array<long>")
+    hashed = texts.select("id", F.xxhash64("_text").alias("text"), "_text")
+    return hashed.mapInArrow(run, "id long, text long, size int, at long, window long, slots array<long>")
+
+
+def _occurrences(matches: DataFrame) -> DataFrame:
+    """Each match once for every ``place`` that it may be part of.
+
+    A copy starts where the match lies in the document less where it lies in the item. Added or
+    left out words shift that start within a copy, so starts are also taken together by half an
+    item's length, in two grids so that no copy lies on an edge of both. The whole document is a
+    place too, for an item whose parts are scattered over it.
+    """
+    start = F.col("at") - F.col("item_at")
+    step = F.greatest(F.col("words") / 2, F.lit(1.0))
+    starts = [start, F.floor(start / step), F.floor(start / step + 0.5)]
+    places = [F.xxhash64("text", F.lit(grid), value) for grid, value in enumerate(starts)]
+    return matches.withColumn("place", F.explode(F.array(F.lit(0).cast("long"), *places)))
+
+
+def _coverage(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and the share of the item's windows that they hold, if it is large enough."""
+    share = F.count_distinct("item_at") / F.max("windows")
+    return matches.groupBy(*keys).agg(share.alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE)
+
+
+def _same(left: str, right: str, keys: list[str]) -> Column:
+    return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
 def find_leaks(
@@ -111,7 +143,8 @@ def find_leaks(
     """Pairs of a document and the benchmark item that it holds.
 
     Returns ``doc_id, item_id, coverage, consistency``: the share of the item's windows found in
-    the document, and the share of placeholder values that are replaced alike throughout. Only
+    one place of the document, and the share of placeholder values that are replaced alike
+    throughout that place. The fullest place that passes is given. Only
     pairs that reach ``MIN_COVERAGE`` and ``MIN_CONSISTENCY`` are returned. Items with fewer than
     ``WINDOW`` words must match whole; those with fewer than ``SHORTEST`` are ignored, as are null
     texts. Repeated rows of either table give one pair.
@@ -123,25 +156,22 @@ def find_leaks(
     longest = every.groupBy("id").agg(F.max("size").alias("size"))
     asked = materialize(every.join(longest, ["id", "size"]), "item-windows")
     sizes = [r["size"] for r in asked.select("size").distinct().collect()]
-    total = asked.groupBy("id").agg(F.count_distinct("at").alias("windows"))
+    total = asked.groupBy("id").agg(F.count_distinct("at").alias("windows"), F.max(F.col("at") + F.col("size")).alias("words"))
 
-    found = template_windows(docs, sorted(sizes), HashFilter(asked, "window"))
-    asked = asked.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "size", "window", F.col("slots").alias("asked"))
-    matches = found.join(asked, ["window", "size"]).select(F.col("id").alias("doc_id"), "item_id", "item_at", "asked", "slots")
-    matches = materialize(matches, "template-matches")
+    found = template_windows(docs, sorted(sizes), HashFilter(asked, "window")).withColumnRenamed("id", "doc_id")
+    asked = asked.alias("a").join(total.alias("t"), _same("a", "t", ["id"]))
+    asked = asked.selectExpr("a.id item_id", "at item_at", "size", "window", "slots asked", "windows", "words")
+    matches = materialize(found.join(asked, ["window", "size"]).drop("window", "size"), "template-matches")
 
     pair = ["doc_id", "item_id"]
-    covered = matches.groupBy(*pair).agg(F.count_distinct("item_at").alias("found"))
+    likely = matches.alias("m").join(_coverage(matches, pair).alias("c"), _same("m", "c", pair), "left_semi")
+    placed = _occurrences(likely)
+    place = [*pair, "place"]
     slot = F.explode(F.arrays_zip("asked", "slots")).alias("s")
-    votes = matches.select(*pair, slot).where("s.asked <> 0").groupBy(*pair, "s.asked", "s.slots").count()
-    values = votes.groupBy(*pair, "asked").agg(F.max("count").alias("agree"), F.sum("count").alias("votes"))
-    consistent = values.groupBy(*pair).agg((F.sum("agree") / F.sum("votes")).alias("consistency"))
-    same_pair = F.col("c.doc_id").eqNullSafe(F.col("v.doc_id")) & F.col("c.item_id").eqNullSafe(F.col("v.item_id"))
-    scored = covered.alias("c").join(consistent.alias("v"), same_pair, "left")
-    scored = scored.join(total.alias("t"), F.col("c.item_id").eqNullSafe(F.col("t.id")))
-    return scored.select(
-        "c.doc_id",
-        "c.item_id",
-        (F.col("found") / F.col("windows")).alias("coverage"),
-        F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-    ).where((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
+    votes = placed.select(*place, slot).where("s.asked <> 0").groupBy(*place, "s.asked", "s.slots").count()
+    values = votes.groupBy(*place, "asked").agg(F.max("count").alias("agree"), F.sum("count").alias("votes"))
+    consistent = values.groupBy(*place).agg((F.sum("agree") / F.sum("votes")).alias("consistency"))
+    scored = _coverage(placed, place).alias("c").join(consistent.alias("v"), _same("c", "v", place), "left")
+    score = F.struct("coverage", F.coalesce("consistency", F.lit(1.0)).alias("consistency")).alias("score")
+    passed = scored.select("c.doc_id", "c.item_id", score).where(F.col("score.consistency") >= MIN_CONSISTENCY)
+    return passed.groupBy(*pair).agg(F.max("score").alias("score")).select(*pair, "score.coverage", "score.consistency")

@@ -112,6 +112,31 @@ def test_changed_numbers_and_names_are_still_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (4, 2), (7, 1)]
 
 
+def test_each_occurrence_of_a_template_counts_alone(spark):
+    story = "Tom has 3 apples and Ana has 5 apples. How many apples do Tom and Ana have together after 7 days?"
+    train = (
+        "A train leaves the old station with {} people on board and stops in a small town, where {} people leave "
+        "the train and {} others get in. How many people are then on the train when it goes on to the next town?"
+    )
+    items = [(1, "What is the capital of France?"), (2, story), (3, train.format(40, 12, 9))]
+    # Made-up documents that hold a template more than once, with other values each time.
+    other = story.replace("Tom", "Bob").replace("Ana", "Eva").replace("3", "12").replace("5", "9")
+    mixed = story.replace("do Tom and Ana", "do Max and Kim")
+    docs = [
+        (1, "What is the capital of France? What is the capital of Spain?"),
+        (2, f"{other} {story}"),
+        (3, train.format(50, "15 tired", 8) + " " + train.format(60, "17 tired", 7)),
+        (4, f"{mixed} {mixed.replace('Tom', 'Jim')}"),
+        (None, "What is the capital of Peru?"),
+        (None, "What is the capital of Chad?"),
+    ]
+    found = template_match.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    pairs = collections.Counter((r.doc_id, r.item_id) for r in found.collect())
+    assert pairs == {(1, 1): 1, (2, 2): 1, (3, 3): 1, (None, 1): 1}
+
+
 def test_main_text_drops_what_neighbours_share(spark):
     # Made-up pages of one site, without telling markup, and one with it.
     page = "<body><div>Site &amp; Co</div><div>Menu</div><p>{}<br>text.</p><p class='notice'>Cookies</p><div>Bye</div>"
