@@ -5,6 +5,7 @@ words their lower-case form. Windows of template words are joined by hash betwee
 and benchmark items. What stands in the placeholders is then compared: in a re-parameterised
 copy each original value is replaced by one new value throughout, in a chance match it is not.
 A document may hold a template several times with other values, so each occurrence counts alone.
+Items whose template would say too little are looked for by their original words.
 """
 
 from __future__ import annotations
@@ -68,43 +69,50 @@ def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, template, np.where(digit | unit | name, word, np.uint64(0))
 
 
-def template_windows(texts: DataFrame, sizes: list[int], only: HashFilter | None = None) -> DataFrame:
-    """``id, text, size, at, window, slots`` of every run of template words of the given sizes.
+def template_windows(texts: DataFrame, sizes: list[int], exact_sizes: list[int], only: HashFilter | None = None) -> DataFrame:
+    """``id, text, size, exact, at, window, slots`` of every run of template words of the given sizes.
 
     ``text`` is a hash of the whole text, which tells apart texts that share an id or have none.
-    Runs in which placeholders outnumber other words say too little and are left out, as are
-    those that ``only`` rules out.
+    Runs in which placeholders outnumber other words say too little and are left out. Runs of
+    ``exact_sizes`` are of the original words in lower case, and all are kept; they have no slots
+    to compare. Runs that ``only`` rules out are left out of both.
     """
+    wanted = [(size, False) for size in sizes] + [(size, True) for size in exact_sizes]
 
     def run(batches):
         for batch in batches:
             for part in blocks(batch, "_text"):
                 text, template, value = _template(TextBlock(part.column("_text")))
-                hasher = SliceHasher(template)
+                hashers = {False: SliceHasher(template)}
+                if exact_sizes:
+                    hashers[True] = SliceHasher(np.where(value != 0, value, template))
                 slots_before = np.append(0, np.cumsum(value != 0))
-                for size in sizes:
+                for size, exact in wanted:
                     first = np.arange(max(0, len(template) - size + 1))
                     first = first[text[first] == text[first + size - 1]]
-                    first = first[2 * (slots_before[first + size] - slots_before[first]) <= size]
-                    window = hasher(first, first + size)
+                    if not exact:
+                        first = first[2 * (slots_before[first + size] - slots_before[first]) <= size]
+                    window = hashers[exact](first, first + size)
                     if only is not None:
                         passed = only(window)
                         first, window = first[passed], window[passed]
-                    slots = value[first[:, None] + np.arange(size)].ravel()
+                    compared = 0 if exact else size
+                    slots = value[first[:, None] + np.arange(compared)].ravel()
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("id").take(pa.array(text[first])),
                             part.column("text").take(pa.array(text[first])),
                             pa.array(np.full(len(first), size, dtype=np.int32)),
+                            pa.array(np.full(len(first), exact)),
                             pa.array(first - np.searchsorted(text, text[first])),
                             pa.array(window.view(np.int64)),
-                            list_array(slots.view(np.int64), np.arange(len(first) + 1) * size),
+                            list_array(slots.view(np.int64), np.arange(len(first) + 1) * compared),
                         ],
-                        ["id", "text", "size", "at", "window", "slots"],
+                        ["id", "text", "size", "exact", "at", "window", "slots"],
                     )
 
     hashed = texts.select("id", F.xxhash64("_text").alias("text"), "_text")
-    return hashed.mapInArrow(run, "id long, text long, size int, at long, window long, slots array<long>")
+    return hashed.mapInArrow(run, "id long, text long, size int, exact boolean, at long, window long, slots array<long>")
 
 
 def _occurrences(matches: DataFrame) -> DataFrame:
@@ -146,22 +154,26 @@ def find_leaks(
     one place of the document, and the share of placeholder values that are replaced alike
     throughout that place. The fullest place that passes is given. Only
     pairs that reach ``MIN_COVERAGE`` and ``MIN_CONSISTENCY`` are returned. Items with fewer than
-    ``WINDOW`` words must match whole; those with fewer than ``SHORTEST`` are ignored, as are null
-    texts. Repeated rows of either table give one pair.
+    ``WINDOW`` words must match whole. Those with fewer than ``SHORTEST``, or with placeholders for
+    most words throughout, must match word for word, apart from case and punctuation; an item of
+    one word is thus found wherever that word stands. Null texts are ignored. Repeated rows of
+    either table give one pair.
     """
     docs = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text"))
     items = benchmark.select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("_text")).distinct()
     # An item shorter than a full window is matched by its longest window alone.
-    every = template_windows(items, list(range(SHORTEST, WINDOW + 1)))
-    longest = every.groupBy("id").agg(F.max("size").alias("size"))
-    asked = materialize(every.join(longest, ["id", "size"]), "item-windows")
-    sizes = [r["size"] for r in asked.select("size").distinct().collect()]
+    every = template_windows(items, list(range(SHORTEST, WINDOW + 1)), list(range(1, WINDOW + 1)))
+    best = every.groupBy("id").agg(F.max(F.struct((~F.col("exact")).alias("template"), "size")).alias("best"))
+    best = best.selectExpr("id", "not best.template exact", "best.size")
+    asked = materialize(every.join(best, ["id", "exact", "size"]), "item-windows")
+    kinds = sorted((r["exact"], r["size"]) for r in asked.select("exact", "size").distinct().collect())
+    sizes, exact_sizes = ([size for exact, size in kinds if exact == kind] for kind in (False, True))
     total = asked.groupBy("id").agg(F.count_distinct("at").alias("windows"), F.max(F.col("at") + F.col("size")).alias("words"))
 
-    found = template_windows(docs, sorted(sizes), HashFilter(asked, "window")).withColumnRenamed("id", "doc_id")
+    found = template_windows(docs, sizes, exact_sizes, HashFilter(asked, "window")).withColumnRenamed("id", "doc_id")
     asked = asked.alias("a").join(total.alias("t"), _same("a", "t", ["id"]))
-    asked = asked.selectExpr("a.id item_id", "at item_at", "size", "window", "slots asked", "windows", "words")
-    matches = materialize(found.join(asked, ["window", "size"]).drop("window", "size"), "template-matches")
+    asked = asked.selectExpr("a.id item_id", "at item_at", "size", "exact", "window", "slots asked", "windows", "words")
+    matches = materialize(found.join(asked, ["window", "size", "exact"]).drop("window", "size", "exact"), "template-matches")
 
     pair = ["doc_id", "item_id"]
     likely = matches.alias("m").join(_coverage(matches, pair).alias("c"), _same("m", "c", pair), "left_semi")

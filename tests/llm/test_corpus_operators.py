@@ -137,6 +137,23 @@ def test_each_occurrence_of_a_template_counts_alone(spark):
     assert pairs == {(1, 1): 1, (2, 2): 1, (3, 3): 1, (None, 1): 1}
 
 
+def test_items_of_few_plain_words_are_found_word_for_word(spark):
+    long = "Tom 3 Ana 4 Max 5 Kim 6 Bob 7"
+    items = [(1, "Solve 3x + 5 = 20"), (2, "Who Wrote War And Peace"), (3, "Define entropy."), (4, long), (5, "?!")]
+    # Made-up documents: exact copies, one in another case, and the same with other values.
+    docs = [
+        (1, "Task: solve 3x + 5 = 20."),
+        (2, "Quiz. Who wrote War and Peace?"),
+        (3, "Now define entropy in a word"),
+        (4, f"Scores {long} end"),
+        (5, "Solve 4x + 5 = 20. Who wrote Pride and Prejudice? Define energy. Tom 1 Ana 2 Max 3 Kim 4 Bob 5 ?!"),
+    ]
+    found = template_match.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.consistency) for r in found.collect()) == [(i, i, 1.0) for i in range(1, 5)]
+
+
 def test_main_text_drops_what_neighbours_share(spark):
     # Made-up pages of one site, without telling markup, and one with it.
     page = "<body><div>Site &amp; Co</div><div>Menu</div><p>{}<br>text.</p><p class='notice'>Cookies</p><div>Bye</div>"
