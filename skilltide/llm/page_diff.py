@@ -2,7 +2,8 @@
 
 Pages of a host are ordered by URL path and each is aligned with the neighbour whose path is
 most alike. Lines that both pages have, by longest common subsequence, belong to the site and
-are deleted. Two things cannot be told that way and are read from the markup instead: furniture
+are deleted. Copies of one page share their article too, so neighbours that are nearly equal form
+a run, and each page is compared with the fullest page of the run before or after. Two things cannot be told that way and are read from the markup instead: furniture
 that differs from page to page, such as adverts, and passages that two articles share, which
 stay if the page marks them as its article.
 """
@@ -17,7 +18,7 @@ from bisect import bisect_left
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -26,6 +27,13 @@ from skilltide.sources.layers import materialize
 
 SITE, OPEN, ARTICLE = 0, 1, 2
 
+# Share of the shorter page's text that two copies of a page have in common, if their paths are
+# the same and if not. Different pages under long menus can come close to it.
+SAME_PATH, OTHER_PATH = 0.95, 0.99
+
+# A line is kept as a hash whose lowest bits hold the line's length.
+_LENGTH = 0xFFFF
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -135,10 +143,24 @@ def shared_lines(own: list[int], other: list[int]) -> list[int]:
     return found[::-1]
 
 
+def are_copies(path: str, lines: list[int], other_path: str, other: list[int]) -> bool:
+    """Whether two pages of a host are one: stored twice, slightly changed, or in a print version."""
+    length = lambda page: sum(line & _LENGTH for line in page)
+    shorter = min(length(lines), length(other))
+    if not shorter or lines == other:
+        return shorter > 0
+    shared = length(lines[i] for i in shared_lines(lines, other))
+    return shared >= shorter * (SAME_PATH if path == other_path else OTHER_PATH)
+
+
+def _line_key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) & ~_LENGTH | min(len(text), _LENGTH)
+
+
 def _page_lines(pages: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            lines = [[xxhash.xxh3_64_intdigest(t) for t, _ in text_blocks(p.as_py())] for p in batch.column("_html")]
+            lines = [[_line_key(t) for t, _ in text_blocks(p.as_py())] for p in batch.column("_html")]
             flat = np.array([x for page in lines for x in page], dtype=np.uint64).view(np.int64)
             rows = batch.select(["row", "host", "path"])
             yield pa.RecordBatch.from_arrays(
@@ -148,26 +170,52 @@ def _page_lines(pages: DataFrame) -> DataFrame:
     return pages.select("row", "host", "path", "_html").mapInArrow(run, "row long, host string, path string, lines array<long>")
 
 
+def _runs(ordered: DataFrame) -> DataFrame:
+    """Number the runs of copies in sorted pages, within each partition and from 0."""
+
+    def run(batches):
+        number, before = 0, None
+        for batch in batches:
+            numbers = []
+            for page in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "lines")), strict=True):
+                number += before is not None and not _same_run(before, page)
+                numbers.append(number)
+                before = page
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "run"])
+
+    return ordered.mapInArrow(run, "row long, host string, path string, lines array<long>, run long")
+
+
+def _same_run(before: tuple, page: tuple) -> bool:
+    return before[0] == page[0] and are_copies(*before[1:], *page[1:])
+
+
 def _neighbours(lines: DataFrame) -> DataFrame:
-    """Each page with the lines and paths of the pages before and after it on its host.
+    """Each page with the lines and paths of the different pages before and after it on its host.
 
     Pages are sorted across the cluster by range, so a host of any size spreads over many tasks.
-    Only the number of rows in each partition is needed to number them throughout.
+    Only the first and last page of each partition are needed to number the runs throughout.
     """
     ordered = lines.repartitionByRange("host", "path", "row").sortWithinPartitions("host", "path", "row")
     place = F.monotonically_increasing_id()
-    ordered = ordered.select("*", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("at"))
-    ordered = materialize(ordered, "ordered-pages")
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = ordered.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("start"))
-    numbered = ordered.join(starts, "part").withColumn("at", F.col("at") + F.col("start")).drop("part", "start")
-    numbered = materialize(numbered, "numbered-pages")
-    out = numbered
+    ordered = materialize(_runs(ordered).select("*", F.shiftright(place, 33).alias("part"), place.alias("at")), "ordered-pages")
+    page = F.struct("host", "path", "lines")
+    ends = ordered.groupBy("part").agg(F.min_by(page, "at").alias("first"), F.max_by(page, "at").alias("last"), F.max("run").alias("run"))
+    starts, next_run, before = [], 0, None
+    for end in ends.orderBy("part").toLocalIterator():
+        start = next_run - (before is not None and _same_run(before, end["first"]))
+        starts.append((end["part"], start))
+        next_run, before = start + end["run"] + 1, end["last"]
+    starts = lines.sparkSession.createDataFrame(starts, "part long, start long")
+    numbered = ordered.join(F.broadcast(starts), "part").withColumn("run", F.col("run") + F.col("start")).drop("part", "start")
+    fullest = F.max_by(F.struct("path", "lines"), F.struct(F.size("lines"), "at")).alias("page")
+    runs = numbered.groupBy("host", "run").agg(fullest)
+    out = numbered.drop("at")
     for side, step in (("before", 1), ("after", -1)):
-        other = numbered.select(
-            (F.col("at") + step).alias("at"), "host", F.col("path").alias(f"{side}_path"), F.col("lines").alias(f"{side}_lines")
+        other = runs.select(
+            (F.col("run") + step).alias("run"), "host", F.col("page.path").alias(f"{side}_path"), F.col("page.lines").alias(f"{side}_lines")
         )
-        out = out.join(other, ["at", "host"], "left")
+        out = out.join(other, ["run", "host"], "left")
     return out
 
 

@@ -168,6 +168,21 @@ def test_main_text_drops_what_neighbours_share(spark):
     ]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages without telling markup: stored twice, crawled again with a small change, printed.
+    story = "".join(f"<p>Part {{0}}.{i} of a story that is told at some length.</p>" for i in range(20))
+    page = "<body><div>Site</div><div>Menu</div>" + story + "<div>{1}</div><div>Bye</div>"
+    told = lambda i: [f"Part {i}.{k} of a story that is told at some length." for k in range(20)]
+    rows = [(f"http://a.org/{i}?v={v}", page.format(i, f"Seen {v if i == 2 else 0}")) for i in (1, 2, 3) for v in range(30)]
+    rows += [("http://a.org/3/print", f"<body>{story.format(3)}"), ("http://b.org/1?a", page.format(1, "x")), ("http://b.org/1?b", page.format(1, "x"))]
+    found = {r.url: r.text.split("\n\n") for r in page_diff.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert len(found) == len(rows)
+    for url, _ in rows:
+        lone = url.startswith("http://b.org")
+        text = [line for line in found[url] if not line.startswith("Seen")]
+        assert text == (["Site", "Menu", *told(1), "x", "Bye"] if lone else told(url[13])), url
+
+
 def test_shared_lines_form_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
