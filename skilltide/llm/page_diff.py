@@ -11,6 +11,7 @@ stay if the page marks them as its article.
 from __future__ import annotations
 
 import html
+import math
 import os.path
 import re
 from bisect import bisect_left
@@ -42,7 +43,7 @@ _TOKEN = re.compile(
 # Elements that hold blocks; the others that part blocks; and those that never hold the article.
 CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table dialog menu head".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre figure figcaption address hr details summary fieldset".split())
-FURNITURE = set("nav footer aside form dialog menu head button select".split())
+FURNITURE = set("nav footer aside dialog menu head button select".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 # Words in a class, id or role that mark furniture.
 FURNITURE_NAMES = set(
@@ -50,33 +51,38 @@ FURNITURE_NAMES = set(
     header masthead footer sidebar aside widget related share sharing social cookie cookies consent notice alert popup modal
     newsletter subscribe signup login search form comment comments reply replies discussion disqus""".split()
 )
+# Words that make such a name describe the layout of what is inside, as in has-sidebar.
+LAYOUT_NAMES = set("has with without no layout show hide open closed".split())
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or (tag == "header" and not in_article):
+    """Whether an element never holds the article. A form outside an article may be around the whole page."""
+    if tag in FURNITURE or (tag == "header" and not in_article) or (tag == "form" and in_article):
         return True
-    if "=" not in attributes:
+    if "=" not in attributes or tag == "main":
         return False
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split()
+    words = (set(re.split(r"[^a-z0-9]+", name)) for name in names)
+    return any(w & FURNITURE_NAMES and not w & LAYOUT_NAMES for w in words)
 
 
 def text_blocks(page: str | None) -> list[tuple[str, int]]:
     """The text blocks of a page in order, each with where it stands: ``SITE``, ``OPEN`` or ``ARTICLE``.
 
     Character references are decoded and white space inside a block becomes one space. Unclosed
-    and unopened elements are tolerated.
+    and unopened elements are tolerated. A name or a form can make an element around the article
+    look like furniture, so of all article elements those inside the fewest such elements count.
     """
     page = page or ""
-    found: list[tuple[str, int]] = []
+    found: list[tuple[str, int, float]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = [("", OPEN)]
+    stack: list[tuple[str, int, float]] = [("", OPEN, 0)]
     block = OPEN
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, block))
+            found.append((text, block, stack[-1][2]))
         parts.clear()
 
     at = 0
@@ -89,25 +95,27 @@ def text_blocks(page: str | None) -> list[tuple[str, int]]:
         if tag not in BLOCKS:
             continue
         close_block()
-        where = stack[-1][1]
+        _, where, depth = stack[-1]
         if tag in CONTAINERS:
             if token[2]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
                     del stack[depth:]
             elif tag == "body":
-                stack = [("", OPEN), ("body", OPEN)]
-            elif where == SITE or _is_furniture(tag, token[4], where == ARTICLE):
-                stack.append((tag, SITE))
+                stack = [("", OPEN, 0), ("body", OPEN, 0)]
+            elif _is_furniture(tag, token[4], where == ARTICLE):
+                stack.append((tag, SITE, math.inf if tag in FURNITURE or tag == "header" else depth + 1))
             else:
-                stack.append((tag, ARTICLE if tag in ("article", "main") else where))
+                article = tag in ("article", "main") and depth < math.inf
+                stack.append((tag, ARTICLE if article else where, depth))
             block = stack[-1][1]
         else:
             named = not token[2] and where != SITE and _is_furniture(tag, token[4], where == ARTICLE)
             block = SITE if named else where
     parts.append(page[at:])
     close_block()
-    return found
+    least = min((depth for _, where, depth in found if where == ARTICLE), default=0)
+    return [(text, SITE if where == ARTICLE and depth > least else where) for text, where, depth in found]
 
 
 def shared_lines(own: list[int], other: list[int]) -> list[int]:

@@ -183,6 +183,26 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert text == (["Site", "Menu", *told(1), "x", "Bye"] if lone else told(url[13])), url
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='page has-sidebar'>{}</div>",
+        "<form id='page'>{}</form>",
+        "<div class='widget'><form class='form'>{}</form></div>",
+        "<main class='with-menu'><div id='comment'>{}</div></main>",
+    ],
+)
+def test_an_article_counts_whatever_is_around_it(around):
+    inner = "<nav>Menu</nav><article><p>Told<div class='share'>Share</div></article>"
+    inner += "<aside><article>Teaser</article></aside><div class='related'><article>More</article></div>"
+    blocks = page_diff.text_blocks(f"<body>{around.format(inner)}")
+    assert [text for text, where in blocks if where == page_diff.ARTICLE] == ["Told"]
+
+
+def test_a_form_around_a_page_without_an_article_leaves_its_text():
+    assert page_diff.text_blocks("<body><form id='page'><p>Told</p></form>") == [("Told", page_diff.OPEN)]
+
+
 def test_shared_lines_form_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
