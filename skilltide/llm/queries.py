@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.llm import bpe, language_id, line_dedup, ngram_join, packing, page_diff, rule_ledger, template_match, toxicity
+from skilltide.llm import (
+    bpe,
+    language_id,
+    line_dedup,
+    ngram_join,
+    packing,
+    page_diff,
+    rule_ledger,
+    simhash_balls,
+    source_divergence,
+    template_match,
+    toxicity,
+)
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_OF_TEXT = 50256
@@ -102,3 +114,14 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(digits, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group that fingerprints within three bits form."""
+    groups = simhash_balls.simhash_groups(documents(spark, tables))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_word_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the words of each source are from those of every other, and its most telling terms."""
+    return source_divergence.source_divergence(documents(spark, tables))
