@@ -28,7 +28,7 @@ from skilltide.sources import feed as FD
 from skilltide.sources import landing as LD
 from skilltide.sources import snapshots as SN
 from skilltide.sources import tables as tb
-from skilltide.sources.layers import materialize, path_exists, read_layer, scratch_path, write_layer
+from skilltide.sources.layers import layer_exists, layer_note, materialize, read_layer, scratch_path, update_layer, write_layer
 
 log = logging.getLogger("skilltide")
 
@@ -47,7 +47,7 @@ def stored_layer(spark: SparkSession, name: str) -> DataFrame | None:
     if not root:
         return None
     path = f"{root.rstrip('/')}/{name}"
-    return read_layer(spark, path) if path_exists(spark, path) else None
+    return read_layer(spark, path) if layer_exists(spark, path) else None
 
 
 def bronze_of(spark: SparkSession, root: str) -> DataFrame:
@@ -260,21 +260,34 @@ def posting_change_log(spark: SparkSession, root: str) -> DataFrame:
     return H.change_log(tb.raw_postings(spark, root))
 
 
-def posting_history_scd2(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Every version of every posting with its validity interval, kept as a table.
+def _micros(raw: DataFrame, moment) -> int:
+    """A cut-off as microseconds: a column, a text, or by default halfway through the fetch times."""
+    moment = midpoint_fetch_time(raw) if moment is None else moment
+    moment = F.lit(moment).cast("timestamp") if isinstance(moment, str) else moment
+    return raw.sparkSession.range(1).select(F.unix_micros(moment)).first()[0] or 0
 
-    The history is built from the snapshots up to a cut-off (by default halfway through
-    the fetch times) and then extended by merging the later snapshots into it, closing
-    superseded versions, as the weekly job does after each landing.
+
+def posting_history_scd2(spark: SparkSession, root: str, cutoff=None, path: str | None = None) -> DataFrame:
+    """Bring the table of every posting's versions at ``path`` up to date, and return it.
+
+    A history that does not exist yet is first built from the snapshots up to a cut-off (by
+    default halfway through the fetch times). Later snapshots are then merged in, as the weekly job
+    does after each landing. Only current versions are read and rewritten; closed ones stay as stored.
     """
     raw = tb.raw_postings(spark, root)
-    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
-    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
-    path = scratch_path(spark, "posting_history")
-    write_layer(H.scd2_history(raw.where(F.col("fetched_at") <= c)), f"{path}/v1")
-    merged = H.merge_history(read_layer(spark, f"{path}/v1"), raw.where(F.col("fetched_at") > c))
-    write_layer(merged, f"{path}/v2", reads=(f"{path}/v1",))
-    return read_layer(spark, f"{path}/v2")
+    times = materialize(H.snapshot_times(raw).select("snapshot_key", F.unix_micros("fetched_at").alias("_at")), "snapshot_times")
+    rows_of = lambda keys: raw.join(keys.select("snapshot_key"), "snapshot_key", "left_semi")
+    path = path or scratch_path(spark, "posting_history")
+    if not layer_exists(spark, path):
+        first = _micros(raw, cutoff)
+        write_layer(H.scd2_history(rows_of(times.where(F.col("_at") <= first))), path, by="is_current", note={"fetched_to": first})
+    since = layer_note(spark, path)["fetched_to"]
+    newest = times.agg(F.max("_at")).first()[0]
+    if newest is not None and newest > since:
+        current = read_layer(spark, path).where("is_current")
+        merged = H.merge_history(current, rows_of(times.where(F.col("_at") > since)))
+        update_layer(merged, path, drop={"true"}, note={"fetched_to": newest})
+    return read_layer(spark, path)
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -302,37 +315,45 @@ def bronze_upsert(spark: SparkSession, root: str, cutoff=None, path: str | None
     rows with what happened to each.
     """
     raw = tb.raw_postings(spark, root)
-    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
-    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
+    c = F.timestamp_micros(F.lit(_micros(raw, cutoff)))
     path = path or scratch_path(spark, "bronze")
-    if not path_exists(spark, path):
+    if not layer_exists(spark, path):
         write_layer(B.build_bronze(raw.where(F.col("fetched_at") <= c)), path)
-    # The merge is stored before it replaces the table that it was computed from.
-    merged = materialize(B.upsert_bronze(read_layer(spark, path), raw.where(F.col("fetched_at") > c)), "bronze_merged")
-    write_layer(merged.select(*SCHEMA.POSTING_FIELDS), path)
-    return merged
+    old = read_layer(spark, path)
+    merged = B.upsert_bronze(old, raw.where(F.col("fetched_at") > c))
+    # Stored with the actions, which the layer itself leaves out.
+    write_layer(merged, path, columns=SCHEMA.POSTING_FIELDS)
+    return read_layer(spark, path, columns=merged.columns)
 
 
 def gold_incremental_refresh(spark: SparkSession, root: str, cutoff=None, path: str | None = None) -> DataFrame:
-    """Bring the gold table at ``path`` up to date with snapshots after the cut-off.
+    """Bring the gold table at ``path`` up to date and return the gold rows that changed.
 
-    Returns the gold rows that changed. Only postings that the new snapshots add or alter are
-    tagged: their old versions are taken off the stored counts and their new ones added.
+    A table that does not exist yet is first built from the snapshots up to the cut-off. The table
+    notes up to which fetch time it was built, and each run starts from there; so a second run on
+    the same snapshots changes nothing. Only postings that newer snapshots add or alter are tagged:
+    their old versions are taken off the stored counts and their new ones added. Only the skills
+    with changes are written.
     """
     raw = tb.raw_postings(spark, root)
-    c = cutoff if cutoff is not None else midpoint_fetch_time(raw)
-    c = F.lit(c).cast("timestamp") if isinstance(c, str) else c
     tagger = tagger_of(spark, root)
     path = path or scratch_path(spark, "gold")
-    before = materialize(B.build_bronze(raw.where(F.col("fetched_at") <= c)), "bronze_before")
-    if not path_exists(spark, path):
-        write_layer(G.gold_trends(G.weekly_skill_counts(S.enrich(before, tagger))), path)
+    fetched = F.unix_micros("fetched_at")
+    first_run = not layer_exists(spark, path)
+    since = _micros(raw, cutoff) if first_run else layer_note(spark, path)["fetched_to"]
+    before = materialize(B.build_bronze(raw.where(fetched <= since)), "bronze_before")
+    if first_run:
+        write_layer(G.gold_trends(G.weekly_skill_counts(S.enrich(before, tagger))), path, by="skill", note={"fetched_to": since})
     old = read_layer(spark, path).select(*SCHEMA.GOLD_COLUMNS)
-    merged = materialize(B.upsert_bronze(before, raw.where(F.col("fetched_at") > c)), "bronze_merged")
+    merged = materialize(B.upsert_bronze(before, raw.where(fetched > since)), "bronze_merged")
     altered = merged.where(F.col("action") != "keep")
     counts = H.updated_counts(old, before.join(altered.select("id"), "id", "left_semi"), altered, tagger)
     changes = materialize(H.gold_change(old, G.gold_trends(counts)), "gold_changes")
-    write_layer(materialize(H.apply_gold_change(old, changes), "gold_refreshed"), path)
+    newest = raw.agg(F.max(fetched)).first()[0]
+    if newest is not None and newest > since:
+        skills = [r.skill for r in changes.select("skill").distinct().toLocalIterator()]
+        rows = H.apply_gold_change(old.where(F.col("skill").isin(skills)), changes)
+        update_layer(rows, path, drop=set(skills), note={"fetched_to": newest})
     return changes
 
 

@@ -1,8 +1,8 @@
 """The weekly job end to end: raw snapshots -> bronze -> silver -> gold -> report brief.
 
-Each layer is written whole (overwrite) and the next one is computed from the stored
-layer, so every layer can be read alone afterwards and rebuilt alone from the one before.
-Reruns on the same input reproduce every layer. No step writes to the path it reads.
+Each layer is replaced whole and the next one is computed from the stored layer, so every
+layer can be read alone afterwards and rebuilt alone from the one before. Reruns on the same
+input reproduce every layer, and a run that fails leaves the former layers readable.
 """
 
 from __future__ import annotations
@@ -37,13 +37,13 @@ def run_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths, fmt: str
 
 def run_silver(spark: SparkSession, tagger: Tagger, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     bronze = read_layer(spark, paths.bronze, fmt)
-    write_layer(enrich(bronze, tagger), paths.silver, fmt, reads=(paths.bronze,))
+    write_layer(enrich(bronze, tagger), paths.silver, fmt)
     return read_layer(spark, paths.silver, fmt)
 
 
 def run_gold(spark: SparkSession, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     silver = read_layer(spark, paths.silver, fmt)
-    write_layer(gold_trends(weekly_skill_counts(silver)), paths.gold, fmt, reads=(paths.silver,))
+    write_layer(gold_trends(weekly_skill_counts(silver)), paths.gold, fmt)
     return read_layer(spark, paths.gold, fmt)
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.sources.layers import read_layer
 from skilltide.functions.dates import posting_date, week_start
 from skilltide.plans import analytics as A
 from skilltide.plans import bronze as B
@@ -157,7 +158,7 @@ def test_weekly_run_on_rows_without_ids(spark, sf001, tagger, tmp_path):
     brief = P.weekly_run(spark, raw, tagger, tb.report_templates(spark, sf001), paths)
     assert brief.count() == 0
     for p in (paths.bronze, paths.silver, paths.gold):
-        assert spark.read.parquet(p).count() == 0
+        assert read_layer(spark, p).count() == 0
 
 
 def test_small_faults(spark):

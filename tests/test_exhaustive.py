@@ -18,6 +18,7 @@ from skilltide.plans import bronze as B
 from skilltide.plans import quality as QL
 from skilltide.plans import reposts as RP
 from skilltide.sources import tables as tb
+from skilltide.sources.layers import read_layer
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -246,7 +247,7 @@ def test_incremental_gold_applies_to_full_gold(spark, data_dir, folder, tmp_path
     for name, cutoff in (("midpoint", None), ("early", "1990-01-01")):
         path = str(tmp_path / name)
         changes = jobs.gold_incremental_refresh(spark, root, cutoff, path)
-        stored = spark.read.parquet(path)
+        stored = read_layer(spark, path)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, jobs.gold_of(spark, root).collect()))
         assert cutoff is None or changes.where("change <> 'added'").isEmpty()
 
@@ -266,7 +267,7 @@ def test_incremental_gold_drops_a_skill_that_is_gone(spark, data_dir, tmp_path):
         spark.read.parquet(f"{data_dir}/sf0.01/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
     changes = jobs.gold_incremental_refresh(spark, root, "2026-08-05", str(tmp_path / "gold"))
     assert [(r.skill, r.change) for r in changes.collect()] == [("python", "removed")]
-    assert [r.skill for r in spark.read.parquet(str(tmp_path / "gold")).collect()] == ["java"]
+    assert [r.skill for r in read_layer(spark, str(tmp_path / "gold")).collect()] == ["java"]
 
 
 def test_long_chains_form_one_cluster(spark):
@@ -298,7 +299,7 @@ def test_weekly_run_writes_layers_and_reruns_unchanged(spark, data_dir, tmp_path
     first = sorted(map(repr, jobs.weekly_batch_run(spark, root, layers).collect()))
     assert first == sorted(map(repr, jobs.report_brief(spark, root).collect()))
     for name, want in (("bronze", jobs.bronze_of), ("silver", jobs.silver_of), ("gold", jobs.gold_of)):
-        stored = spark.read.parquet(f"{layers}/{name}")
+        stored = read_layer(spark, f"{layers}/{name}")
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, want(spark, root).collect()))
     again = sorted(map(repr, jobs.weekly_batch_run(spark, root, layers).collect()))
     assert again == first

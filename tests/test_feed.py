@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from skilltide import jobs
 from skilltide.sources import feed as FD
 from skilltide.sources import landing as LD
 from skilltide.sources import tables as tb
@@ -106,3 +107,31 @@ def test_text_behind_the_array_and_repeated_keys(spark):
     assert sorted(r.response_id for r in FD.landed_postings(df).collect()) == [2, 3]
     errors = {(r.response_id, r.field): json.loads(r.value_json) for r in FD.field_errors(df).collect()}
     assert errors == {(3, "tags"): {"b": 1, "a": [2]}}
+
+
+def test_brackets_and_text_behind_the_array_are_malformed_everywhere(spark, tmp_path):
+    # Made-up bodies: the first two are one valid array each, all others are not.
+    good = ['[{"id":"1"}]', ' [ {"id":"2"} ]\n']
+    bad = ['[{"id":"3"}]]', '[{"id":"3"}]] junk', '[{"id":"3"}],0] junk', '[{"id":"3"}],', '[{"id":"3"}],[]', '[{"id":"3"}', '[{"id":"3"}],"', "]["]
+    rows = [(i, dt.datetime(2026, 8, 3, 8, 0, i), "u", 200, b) for i, b in enumerate(good + bad)]
+    schema = "response_id long, fetched_at timestamp, source_url string, status_code int, body string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    for job in ("drop_notices", "feed_schema_parse", "feed_landing", "streaming_feed_landing", "raw_snapshot_scan"):
+        assert sorted((r.response_id, r.id) for r in getattr(jobs, job)(spark, str(tmp_path)).collect()) == [(0, "1"), (1, "2")], job
+    reasons = {r.response_id: r.reason for r in jobs.feed_quarantine(spark, str(tmp_path)).collect()}
+    assert reasons == {i: "malformed" for i in range(2, len(rows))}
+    assert jobs.feed_field_errors(spark, str(tmp_path)).isEmpty()
+
+
+def test_bodies_are_stored_unchanged_in_dated_folders(spark, tmp_path):
+    bodies = ['[{"id":"1"},\n {"id":null}]', "[broken", '[{"id":"2"}]']
+    rows = [(i, dt.datetime(2026, 8, 3, 8, 0, 0, 5 * i), "u", 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, source_url string, status_code int, body string")
+    LD.land_bodies(df, str(tmp_path))
+    folder = tmp_path / "year=2026" / "month=08" / "day=03" / "snapshot=jobs_20260803T080000Z.json"
+    for i, body in enumerate(bodies):
+        (file,) = (folder / f"response_id={i}").glob("part-*")
+        assert file.read_text().rstrip("\n") == body
+    found = LD.read_bodies(spark, str(tmp_path)).collect()
+    assert {r.snapshot_key for r in found} == {"raw/jobs/2026/08/03/jobs_20260803T080000Z.json"}
+    assert {r.fetched_at for r in found} == {dt.datetime(2026, 8, 3, 8)}
