@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from skilltide import schema as SCHEMA
 from skilltide.plans import analytics as A
+from skilltide.plans import backfill as BF
 from skilltide.plans import bronze as B
+from skilltide.plans import demand as D
 from skilltide.plans import history as H
 from skilltide.plans import pipeline as P
 from skilltide.plans import quality as QL
@@ -135,7 +137,7 @@ def gold_trends(spark: SparkSession, root: str, path: str | None = None) -> Data
     """Count and compare per week and skill, replacing the gold table at ``path``."""
     path = path or scratch_path(spark, "gold")
     silver = S.enrich(B.build_bronze(tb.raw_postings(spark, root)), tagger_of(spark, root))
-    write_layer(G.gold_trends(G.weekly_skill_counts(silver)), path)
+    write_layer(G.gold_trends(G.weekly_skill_counts(silver)), path, by="skill")
     return read_layer(spark, path)
 
 
@@ -379,6 +381,17 @@ def salary_trends(spark: SparkSession, root: str) -> DataFrame:
     return A.salary_trends(silver_of(spark, root))
 
 
+def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
+    """What each skill multiplies the salary by if all else about a posting is equal."""
+    return D.salary_premium(silver_of(spark, root))
+
+
+def rising_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words outside the vocabulary that the latest four weeks use clearly more: candidates for new skills."""
+    dated = S.with_posting_week(S.with_search_text(bronze_of(spark, root)))
+    return D.rising_terms(dated, tb.skill_terms(spark, root))
+
+
 def approx_salary_quantiles_by_skill(spark: SparkSession, root: str) -> DataFrame:
     rows = A.usable_salary(silver_of(spark, root)).select(
         ((F.col("salary_min").cast("double") + F.col("salary_max")) / 2).alias("mid"), F.explode_outer("skills").alias("skill")
@@ -490,6 +503,20 @@ def weekly_batch_run(spark: SparkSession, root: str, layers_root: str | None = N
     )
 
 
+def vocabulary_backfill(spark: SparkSession, root: str, terms=("php",), layers_root: str | None = None) -> DataFrame:
+    """Add terms to the vocabulary and bring silver and gold under ``layers_root`` up to date.
+
+    Layers that don't exist yet are first built from the raw snapshots. Returns the whole gold.
+    """
+    paths = P.LayerPaths.under(layers_root or scratch_path(spark, "layers"))
+    tagger = tagger_of(spark, root)
+    if not layer_exists(spark, paths.silver):
+        write_layer(S.enrich(B.build_bronze(tb.raw_postings(spark, root)), tagger), paths.silver)
+    if not layer_exists(spark, paths.gold):
+        write_layer(G.gold_trends(G.weekly_skill_counts(read_layer(spark, paths.silver))), paths.gold, by="skill")
+    return BF.add_terms(spark, paths, tagger.vocabulary, terms)
+
+
 # ---------------------------------------------------------------- reposts
 def repost_groups(spark: SparkSession, root: str) -> DataFrame:
     return RP.repost_groups(bronze_of(spark, root))

@@ -43,7 +43,7 @@ def run_silver(spark: SparkSession, tagger: Tagger, paths: LayerPaths, fmt: str
 
 def run_gold(spark: SparkSession, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     silver = read_layer(spark, paths.silver, fmt)
-    write_layer(gold_trends(weekly_skill_counts(silver)), paths.gold, fmt)
+    write_layer(gold_trends(weekly_skill_counts(silver)), paths.gold, fmt, by="skill")
     return read_layer(spark, paths.gold, fmt)
 
 

@@ -87,6 +87,8 @@ def update_layer(df: DataFrame, path: str, drop: set[str], fmt: str = DEFAULT_FO
     """
     path = path.rstrip("/")
     number, current = _current(df.sparkSession, path)
+    if not current["by"]:
+        raise ValueError(f"{path} is not split by a column; replace it whole")
     kept = [f for f in current["folders"] if unquote(f.split("=")[-1]) not in drop]
     names = [field["name"] for field in current["schema"]["fields"]]
     folders = _write_version(df.select(*names), path, number + 1, fmt, current["by"])
