@@ -3,7 +3,7 @@
 Two sets link when ``100 * |A & B| >= percent * |A | B|``. Then the smaller has at least
 ``percent`` hundredths of the larger's size, and at most ``d`` elements lie in only one of
 them, with ``d`` known from the sizes. So texts are put into bands of size, and the hash range
-into more than ``d`` tiles: linked sets agree on all elements of at least one tile. Only texts
+into so many tiles that linked sets agree on all elements of at least one. Only texts
 that share a tile are compared, first by bitmap signatures, whose bit counts bound the overlap
 from above, then by intersecting the sorted arrays of hashes. No link is missed.
 
@@ -14,6 +14,7 @@ large group of near copies never expands into all its pairs.
 
 from __future__ import annotations
 
+import math
 from functools import cache, reduce
 from operator import add
 
@@ -28,6 +29,9 @@ from skilltide.operators.components import connected_components
 from skilltide.sources.layers import materialize
 
 BITMAP_WORDS = 16
+RANDOM_SPARE = 4
+# Tiles before each one that a row carries, to tell pairs that have met already.
+EARLIER = 8
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -43,10 +47,20 @@ def tiles(band_size: int, percent: int) -> tuple[int, int]:
 
     With ``d`` differences at most, ``1 + spare + d`` tiles leave ``1 + spare`` that agree. A
     text with ``spare`` empty tiles or fewer can thus ignore those: one that agrees has content.
+
+    Differences fall into tiles at random, several into some. So when there are many, fewer tiles do:
+    as many as leave more than ``spare`` agreeing but for a chance of 2**-64, the same chance as that of
+    two different sets having one hash. Texts that are only half alike then share far fewer tiles.
     """
     differences = 2 * band_size * (100 - percent) // (100 + percent)
     spare = 0 if band_size < 16 else 1 + band_size // 64
-    return 1 + spare + differences, spare
+    enough = 1 + spare + differences
+    for n in range(100, enough):
+        # Chernoff's bound on the number of tiles without a difference, which are negatively associated.
+        agree = n * (1 - 1 / n) ** differences
+        if agree - RANDOM_SPARE * (1 + math.log(max(agree, RANDOM_SPARE) / RANDOM_SPARE)) > 64 * math.log(2):
+            return n, RANDOM_SPARE
+    return enough, spare
 
 
 @cache
@@ -57,13 +71,26 @@ def _tile_limits(band: int, band_size: int, percent: int) -> tuple[np.ndarray, n
 
 
 def _tile_keys(shingles: np.ndarray, band: int, band_size: int, percent: int) -> np.ndarray:
-    """A hash of the elements in each tile of a sorted set of hashes: their sum, salted."""
+    """A hash of the elements in each tile of a sorted set of hashes: their sum, salted.
+
+    0 stands for an empty tile that the text can ignore.
+    """
     limits, salts, spare = _tile_limits(band, band_size, percent)
     cuts = np.concatenate([[0], np.searchsorted(shingles, limits), [len(shingles)]])
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(shingles)])[cuts]
     keys = (sums[1:] - sums[:-1]) ^ salts
     filled = cuts[1:] > cuts[:-1]
-    return keys[filled] if len(keys) - np.count_nonzero(filled) <= spare else keys
+    return np.where(filled, keys, 0) if len(keys) - np.count_nonzero(filled) <= spare else keys
+
+
+def _with_earlier(keys: np.ndarray) -> np.ndarray:
+    """Rows of a tile's key and the keys of the tiles before it, nearest first."""
+    padded = np.concatenate([np.zeros(EARLIER, dtype=np.uint64), keys])
+    return np.lib.stride_tricks.sliding_window_view(padded, EARLIER + 1)[:, ::-1]
+
+
+def _earlier() -> list[str]:
+    return [f"e{i}" for i in range(EARLIER)]
 
 
 def shingle_sets(block: TextBlock, size: int) -> list[np.ndarray]:
@@ -120,7 +147,9 @@ def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _tiles(documents: DataFrame, size: int, percent: int, only: HashFilter | None = None) -> DataFrame:
-    """Per text: the hash of its set and its tile keys, but for those that ``only`` rules out.
+    """Per text and tile: the hash of the text's set and the tile's key, with those of the tiles before it.
+
+    A first pass takes the keys alone. A second one leaves out the tiles that ``only`` rules out.
 
     The keys take about as much room as the texts, so they are made anew where they are used
     rather than stored with the signatures.
@@ -132,18 +161,21 @@ def _tiles(documents: DataFrame, size: int, percent: int, only: HashFilter | Non
                 sets = shingle_sets(TextBlock(part.column("_text")), size)
                 bands = size_bands(percent, max(map(len, sets), default=1))
                 bands = np.append(bands, size_bands(percent, int(bands[-1]) + 1)[-1])
-                keys = []
+                keys = [np.zeros((0, width), dtype=np.uint64)]
                 for s in sets:
                     b = int(np.searchsorted(bands, len(s)))
                     own = [_tile_keys(s, k, int(bands[k]), percent) for k in (b, b + 1)] if len(s) else []
-                    own = np.concatenate(own) if own else np.zeros(0, dtype=np.uint64)
-                    keys.append(own if only is None else own[only(own)])
-                lists = list_array(np.concatenate(keys).view(np.int64), np.cumsum([0, *map(len, keys)]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(_set_hashes(sets)), lists], ["doc_id", "set_hash", "tiles"]
-                )
+                    own = np.concatenate([keys[0], *((k[:, None] if only is None else _with_earlier(k)) for k in own)])
+                    used = own[:, 0] != 0
+                    keys.append(own[used if only is None else used & only(own[:, 0].copy())])
+                of = np.repeat(np.arange(len(sets)), [len(k) for k in keys[1:]])
+                found = np.concatenate(keys).view(np.int64)
+                columns = [part.column("doc_id").take(pa.array(of)), pa.array(_set_hashes(sets)[of])]
+                yield pa.RecordBatch.from_arrays([*columns, *(pa.array(found[:, i].copy()) for i in range(width))], names)
 
-    return documents.mapInArrow(run, "doc_id long, set_hash long, tiles array<long>")
+    width = 1 if only is None else 1 + EARLIER
+    names = ["doc_id", "set_hash", "tile", *_earlier()][: 2 + width]
+    return documents.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
 def _bitmap() -> list[str]:
@@ -214,7 +246,7 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
 
     def keyed(only: HashFilter | None = None) -> DataFrame:
         tiled = _tiles(docs, size, percent, only).join(firsts, ["doc_id", "set_hash"], "left_semi")
-        return tiled.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"))
+        return tiled.drop("set_hash").withColumnRenamed("doc_id", "node")
 
     # Tiles are first reduced to their ends, before any shuffle: one may hold a third of all texts.
     ends = keyed().groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
@@ -234,12 +266,15 @@ def ngram_groups(documents: DataFrame, size: int = 4, percent: int = 85, key: st
 
     # What the first texts left open: pairs of a tile that are not yet in one component.
     placed = shared.join(parts.withColumnRenamed("component", "part"), "node", "left")
-    placed = placed.select("tile", "node", F.coalesce("part", "node").alias("part"))
+    placed = placed.select("tile", *_earlier(), "node", F.coalesce("part", "node").alias("part"))
     split = placed.groupBy("tile").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
     open_tiles = placed.join(split.select("tile"), "tile", "left_semi").join(signatures, "node")
     open_tiles = materialize(open_tiles, "open")
     left, right = open_tiles.alias("l"), open_tiles.alias("r")
     across = (F.col("l.tile") == F.col("r.tile")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.part") != F.col("r.part"))
+    # Texts that are much alike share many tiles. Those that share one shortly before this have met there.
+    for e in _earlier():
+        across &= (F.col(f"l.{e}") != F.col(f"r.{e}")) | (F.col(f"l.{e}") == 0)
     rest = left.join(right, across & _may_link(percent)).select(F.col("l.node").alias("u"), F.col("r.node").alias("v")).distinct()
     crossing = materialize(_verify(materialize(rest, "candidates"), docs, size, percent), "links")
 
