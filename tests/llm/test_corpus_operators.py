@@ -6,6 +6,7 @@ import collections
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,21 +197,48 @@ def test_an_article_counts_whatever_is_around_it(around):
     inner = "<nav>Menu</nav><article><p>Told<div class='share'>Share</div></article>"
     inner += "<aside><article>Teaser</article></aside><div class='related'><article>More</article></div>"
     blocks = page_diff.text_blocks(f"<body>{around.format(inner)}")
-    assert [text for text, where in blocks if where == page_diff.ARTICLE] == ["Told"]
+    assert [text for text, where, _ in blocks if where == page_diff.ARTICLE] == ["Told"]
 
 
 def test_a_form_around_a_page_without_an_article_leaves_its_text():
-    assert page_diff.text_blocks("<body><form id='page'><p>Told</p></form>") == [("Told", page_diff.OPEN)]
+    (block,) = page_diff.text_blocks("<body><form id='page'><p>Told</p></form>")
+    assert block[:2] == ("Told", page_diff.OPEN)
 
 
 def test_shared_lines_form_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
-        a, b = (rng.sample(range(12), rng.randint(0, 12)) for _ in range(2))
+        a, b = (rng.choices(range(rng.choice([3, 12])), k=rng.randint(0, 12)) for _ in range(2))
         length = collections.defaultdict(int)
         for i, j in itertools.product(range(len(a)), range(len(b))):
             length[i, j] = length[i - 1, j - 1] + 1 if a[i] == b[j] else max(length[i - 1, j], length[i, j - 1])
         found = page_diff.shared_lines(a, b)
         assert len(found) == length[len(a) - 1, len(b) - 1]
-        places = [b.index(a[i]) for i in found]
-        assert places == sorted(places)
+        rest = iter(b)
+        assert found == sorted(set(found)) and all(a[i] in rest for i in found)
+
+
+def test_ids_made_from_headings_are_no_furniture():
+    page = """<article><h2 id="related-work">Related work</h2><section id="search-and-sorting"><p>Told</p></section>
+    <section id="search"><p>More</p></section><div class="comment-list">Reader</div><div class="ad slot-1">Buy</div></article>"""
+    kept = [text for text, where, _ in page_diff.text_blocks(page) if where == page_diff.ARTICLE]
+    assert kept == ["Related work", "Told", "More"]
+
+
+def test_places_around_an_article_are_compared_with_the_neighbour(spark):
+    # Made-up pages whose menus and adverts have no telling names and other words on each page.
+    page = "<body><div class='x1'><p>Go {0}</p></div><article><p>Story {0}<p>Shared</article><div class='x2'>Buy {0}</div>"
+    rows = [(f"http://a.org/{i}", page.format(i), i) for i in range(6)]
+    df = spark.createDataFrame(rows, "url string, html string, _row long")
+    found = {r["_row"]: r["text"] for r in page_diff.main_text(df).collect()}
+    assert found == {i: f"Story {i}\n\nShared" for i in range(6)}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", '<a "', "<!", "<div>", "</p", "<div></section>", "<section><div></section>", "<p>x"])
+def test_long_broken_pages_take_time_in_proportion(piece):
+    times = []
+    for n in (20_000, 200_000):
+        start = time.process_time()
+        page_diff.line_keys(page_diff.text_blocks(piece * n))
+        times.append(time.process_time() - start)
+    assert times[1] < 40 * times[0] + 0.5
