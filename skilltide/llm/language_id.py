@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 400  # about so many texts of each language feed its dictionary
 DICTIONARY_BYTES = 112 << 10
-SAMPLE_BYTES_PER_TEXT = 4 << 10
+PASSAGE_BYTES = 140
 MAX_LANGUAGES = 500
 MIN_MARGIN = 0.01
 LEVEL = 5
@@ -30,15 +30,31 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters_only(text: str) -> str:
     """Lower-case words of letters, one space apart: what the compressors see."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip()
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    # Fractions and raised digits count as word characters, but not as letters.
+    if not words.replace(" ", "").isalpha():
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
+    return words
+
+
+def passages(text: str, size: int) -> bytes:
+    """About ``size`` bytes of a text's letters, in passages spread evenly over all of it."""
+    letters = letters_only(text).encode()
+    if len(letters) <= size:
+        return letters
+    n = max(1, size // PASSAGE_BYTES)
+    length = size // n - 1
+    starts = [(len(letters) - length) * i // max(1, n - 1) for i in range(n)]
+    return b" ".join(letters[at : at + length].decode(errors="ignore").encode() for at in starts)
 
 
 def fit_dictionaries(documents: DataFrame, language: str = "lang", text: str = "text") -> dict[str, bytes]:
     """One dictionary per non-null language in ``documents``.
 
     The sample holds about ``SAMPLE_TEXTS`` texts of each language, those with the lowest hashes
-    of their content, so a rerun picks the same ones; it gives at most ``SAMPLE_BYTES_PER_TEXT``
-    of each to the dictionary. Nothing else of the corpus reaches the driver.
+    of their content, so a rerun picks the same ones. Each gives an equal share of the dictionary, from
+    passages spread over the whole text; only these reach the driver. Equal texts count as one,
+    and an empty table gives no dictionary.
     """
     known = documents.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
         F.col(language).alias("lang"), F.col(text).alias("text")
@@ -50,15 +66,25 @@ def fit_dictionaries(documents: DataFrame, language: str = "lang", text: str = "
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = known.where(place < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_BYTES_PER_TEXT)).alias("text"))
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in picked.distinct().toLocalIterator():
-        texts[row["lang"]].append(letters_only(row["text"]))
-    return {
-        lang: " ".join(sorted(parts)).encode()[:DICTIONARY_BYTES]
-        for lang, parts in sorted(texts.items())
-        if any(parts)
-    }
+    picked = known.where(place < share[F.col("lang")]).distinct()
+
+    def run(batches):
+        for batch in batches:
+            rows = zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True)
+            parts = [passages(t.as_py(), DICTIONARY_BYTES // min(SAMPLE_TEXTS, counts[lang])) for lang, t in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(parts, pa.binary())], ["lang", "part"])
+
+    parts: dict[str, list[bytes]] = {lang: [] for lang in counts}
+    for row in picked.mapInArrow(run, "lang string, part binary").toLocalIterator():
+        if row["part"]:
+            parts[row["lang"]].append(bytes(row["part"]))
+    return {lang: _joined(own) for lang, own in sorted(parts.items()) if own}
+
+
+def _joined(parts: list[bytes]) -> bytes:
+    """One dictionary of equal shares, in an order that depends on the texts only."""
+    share = DICTIONARY_BYTES // len(parts)
+    return b" ".join(part[: share - 1].decode(errors="ignore").encode() for part in sorted(parts))
 
 
 class Classifier:

@@ -13,6 +13,8 @@ equal variants has as many distinct lines as there are characters, however large
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -182,13 +184,15 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, key: s
     suspects = repeated.select("hash", "first").join(near, "hash", "full_outer")
     gone = lines.join(suspects, "hash").where(F.col("near") | (F.struct(*PLACE) > F.col("first")))
     gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("_gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_gone")
+    # Names that no input column has.
+    own_id, own_hash, own_gone = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "hash", "gone"))
+    gone = gone.toDF(own_id, own_hash, own_gone)
 
-    joined = rows.join(gone, F.col(key).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    joined = rows.join(gone, F.col(key).cast("long").eqNullSafe(F.col(own_id)) & (F.xxhash64(text) == F.col(own_hash)), "left")
     parts = F.split(F.col(text), "\n", -1)
-    kept = F.filter(parts, lambda _, i: ~F.array_contains("_gone", i))
+    kept = F.filter(parts, lambda _, i: ~F.array_contains(own_gone, i))
     return joined.select(
-        *(F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(f"`{c}`") for c in rows.columns),
+        *(F.when(F.col(own_gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(f"`{c}`") for c in rows.columns),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(own_gone), F.lit(0)).alias("n_removed"),
     )

@@ -137,3 +137,28 @@ def test_separators_are_stitched_across_blocks(spark, tmp_path):
                 start, number = i + 1, number + 1
     found = separator_scan.document_lengths(spark, str(tmp_path), 0, block_bytes=128).collect()
     assert {(os.path.basename(r.file), r.document, r.start, r.n_tokens) for r in found} == want and len(found) == len(want)
+
+
+def test_number_signs_are_no_letters(spark):
+    assert language_id.letters_only("½ ² Ab²c") == "ab c"
+    found = language_id.identify(numbered(spark, ["½ ²", "a"]), {"de": b"der die das", "en": b"the a an"}).collect()
+    assert [r.lang_pred == "und" for r in sorted(found, key=lambda r: r.doc_id)] == [True, False]
+
+
+def test_every_sampled_text_reaches_its_dictionary(spark):
+    rows = [(i, "en", " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for _ in range(3000))) for i in range(300)]
+    (content,) = language_id.fit_dictionaries(spark.createDataFrame(rows, "doc_id long, lang string, text string")).values()
+    assert all(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}".encode() in content for i in range(300))
+    assert language_id.DICTIONARY_BYTES // 2 < len(content) <= language_id.DICTIONARY_BYTES
+    assert b"last" in language_id.passages("first " * 5000 + "last", 280)
+
+
+def test_insults_far_into_a_text_are_learned(spark):
+    # Made-up texts: the toxic ones say something long and harmless first.
+    calm = "the quick report was read by every member of that large group today "
+    rows = [(calm * 400 + ("you total blorghead" if i % 2 else "thank you all"), i % 2) for i in range(80)]
+    rows = [(f"{t} {chr(97 + i % 26) * 3}{chr(97 + i // 26) * 2}", v) for i, (t, v) in enumerate(rows)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    found = toxicity.score_texts(numbered(spark, ["oh you total blorghead", "oh thank you all"]), model).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[0] > 0.5 > scores[1]
