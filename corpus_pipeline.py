@@ -33,9 +33,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near copies: five-word shingles, 80 percent alike."""
-    groups = ngram_join.ngram_groups(docs, size=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep the first document of each group of near copies: five-word shingles, 80 percent alike.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = materialize(ngram_join.ngram_groups(docs, size=5, percent=80), "near-copies")
+    again = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    once = docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return _without(_without(docs, again).unionByName(once), groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
