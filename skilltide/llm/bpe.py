@@ -6,7 +6,8 @@ pair to every position where it occurs, ranks are applied in ascending order at
 positions at once, and each merge moves only the pairs beside it to new index entries.
 
 The vocabulary file is a ``tokenizers`` JSON with a byte-level BPE model; it is read from the
-path given and its added tokens are matched in the text first, as that library does.
+path given and its added tokens are matched in the text first, as that library does, unless the
+text is to be taken as plain characters.
 """
 
 from __future__ import annotations
@@ -69,9 +70,12 @@ def _find_all(data: bytes, what: bytes) -> Iterator[int]:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary file."""
+    """Encoder and decoder for one vocabulary file.
 
-    def __init__(self, path: str):
+    Without ``match_added``, the spelling of an added token in a text is encoded like any other characters.
+    """
+
+    def __init__(self, path: str, match_added: bool = True):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab = spec["model"]["vocab"]
@@ -79,8 +83,9 @@ class ByteBpe:
         self.byte_ids = np.zeros(256, dtype=np.int64)
         for char, byte in to_byte.items():
             self.byte_ids[byte] = vocab[char]
-        self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
-        self.size = 1 + max([*vocab.values(), *self.special.values()])
+        added = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
+        self.special = added if match_added else {}
+        self.size = 1 + max([*vocab.values(), *added.values()])
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], dtype=np.int64)
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
@@ -93,7 +98,7 @@ class ByteBpe:
         pieces = [b""] * self.size
         for token, i in vocab.items():
             pieces[i] = bytes(to_byte[c] for c in token)
-        for content, i in self.special.items():
+        for content, i in added.items():
             pieces[i] = content
         self._piece_bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         self._piece_size = np.array([len(p) for p in pieces])
@@ -310,9 +315,9 @@ def _gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
 
 
 @functools.lru_cache(maxsize=2)
-def load(path: str) -> ByteBpe:
+def load(path: str, match_added: bool = True) -> ByteBpe:
     """The vocabulary at ``path``, read once in each Python process."""
-    return ByteBpe(path)
+    return ByteBpe(path, match_added)
 
 
 def _with(df: DataFrame, source: str, field: T.StructField, make) -> DataFrame:

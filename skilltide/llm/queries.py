@@ -45,9 +45,12 @@ def fold(folds: int) -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """Fit on the documents of some labels; only a bounded number of labels is joined."""
+    """Fit on the documents of some labels; only a bounded number of labels is joined.
+
+    It is twice what the fit takes, which prefers short texts among them.
+    """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    picked = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.FIT_TEXTS) for v in (0, 1)]
+    picked = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * toxicity.FIT_TEXTS) for v in (0, 1)]
     return toxicity.fit(docs.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skilltide.llm.textscan import TextBlock, blocks, lower_ascii
 
 FIT_TEXTS = 3000  # of each label at most
-FIT_BYTES = 20_000  # of each sampled text at most
+FIT_CHARS = 20_000  # longer texts are learned from only where a label has too few others
 LANDMARKS = 192
 ROUNDS = 3
 GAP_WEIGHT = 0.6
@@ -96,13 +96,13 @@ class Model:
             return np.zeros(0, dtype=np.float32)
         return np.add.reduceat(total, starts) / np.sqrt(np.maximum(np.add.reduceat(norm, starts), 1e-6))
 
-    def worst_words(self, block: TextBlock) -> np.ndarray:
-        """The highest scores of distinct words in each text; -1 where there are fewer words."""
-        kind, at = _characters(block)
-        starts = _word_starts(kind)
+    def worst_words(self, kind: np.ndarray, starts: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+        """The highest scores of distinct words in each text; -1 where there are fewer words.
+
+        The words begin at ``starts`` of ``kind``, and word ``i`` belongs to ``text[i]``.
+        """
         scores = np.clip(self.word_scores(kind, starts), -1, 3)
-        text = block.text_of(at[starts])
-        worst = np.full((block.n_texts, WORST), -1.0, dtype=np.float32)
+        worst = np.full((n_texts, WORST), -1.0, dtype=np.float32)
         if len(starts):
             first = np.flatnonzero(np.diff(text, prepend=-1))
             for i in range(WORST):
@@ -112,7 +112,10 @@ class Model:
         return worst
 
     def score(self, block: TextBlock) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(_with_one(self.worst_words(block)) @ self.words, -30, 30)))
+        kind, at = _characters(block)
+        starts = _word_starts(kind)
+        worst = self.worst_words(kind, starts, block.text_of(at[starts]), block.n_texts)
+        return 1 / (1 + np.exp(-np.clip(_with_one(worst) @ self.words, -30, 30)))
 
 
 def _with_one(x: np.ndarray) -> np.ndarray:
@@ -162,8 +165,17 @@ def _kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     return out
 
 
-def train(texts: list[str], toxic: list[bool]) -> Model:
-    """Fit on labelled texts held in memory. Without texts of both labels all scores are 0."""
+def distinct_words(text: str) -> bytes:
+    """The distinct words of a text as character classes, sorted and each followed by a 0.
+
+    A text's score depends on nothing else, so this is all that training needs of it.
+    """
+    kind, _ = _characters(TextBlock(pa.array([text], pa.string())))
+    return b"".join(word + b"\0" for word in sorted(set(kind.tobytes().split(b"\0"))) if word)
+
+
+def train(texts: list[bytes], toxic: list[bool]) -> Model:
+    """Fit on the distinct words of labelled texts. Without texts of both labels all scores are 0."""
     nothing = Model(np.zeros(CLASSES**3, dtype=np.float32), np.array([0.0] * WORST + [-30.0]))
     label = np.array(toxic, dtype=bool)
     if not label.any() or label.all():
@@ -171,8 +183,7 @@ def train(texts: list[str], toxic: list[bool]) -> Model:
     number: dict[bytes, int] = {}
     bags = []
     for text in texts:
-        kind, _ = _characters(TextBlock(pa.array([text], pa.string())))
-        words = {w for w in kind.tobytes().split(b"\0") if len(w) - w.count(_OTHER) >= 3}
+        words = (w for w in text.split(b"\0") if len(w) - w.count(_OTHER) >= 3)
         bags.append(np.array(sorted(number.setdefault(w, len(number)) for w in words), dtype=np.int32))
     vocabulary = list(number)
     del number
@@ -215,7 +226,11 @@ def train(texts: list[str], toxic: list[bool]) -> Model:
             rank[at : at + 20_000] = model.word_scores(kind, _word_starts(kind))
 
     held = np.flatnonzero(~to_learn)
-    worst = [model.worst_words(TextBlock(pa.array([texts[i]], pa.string())))[0] for i in held]
+    worst = []
+    for i in held:
+        kind = np.frombuffer(texts[i], dtype=np.uint8)
+        starts = _word_starts(kind)
+        worst.append(model.worst_words(kind, starts, np.zeros(len(starts), dtype=int), 1)[0])
     if not label[held].any() or label[held].all():
         return Model(model.triples, np.array([4.0, 0, 0, -2.0]))
     even = np.full(len(held), 1 / len(held))
@@ -224,16 +239,27 @@ def train(texts: list[str], toxic: list[bool]) -> Model:
 
 
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Model:
-    """Fit on the ``FIT_TEXTS`` labelled texts of each label whose content has the lowest hashes.
+    """Fit on up to ``FIT_TEXTS`` whole texts of each label.
 
-    Rows with a null or empty text or a null label are left out. Only this sample, with at most
-    ``FIT_BYTES`` of each text, reaches the driver.
+    A label says less about each word of a long text, so texts of up to ``FIT_CHARS`` characters
+    come first; within both kinds those with the lowest content hashes are taken. Rows with a null
+    or empty text or a null label are left out, and repeated rows count each time. Only the sample's
+    distinct words reach the driver.
     """
-    rows = labelled.select(F.left(text, F.lit(FIT_BYTES)).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    rows = rows.where("toxic in (0, 1) and length(text) > 0").withColumn("place", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("place", "text"))
-    picked = rows.withColumn("rank", rank).where(F.col("rank") <= FIT_TEXTS).collect()
-    sample = sorted((r["place"], r["text"], r["toxic"] == 1) for r in picked)
+    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
+    rows = rows.where("toxic in (0, 1) and length(text) > 0")
+    rows = rows.select("toxic", (F.length("text") > FIT_CHARS).alias("long"), F.xxhash64("text").alias("place"), "text")
+
+    def run(batches):
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                words = pa.array([distinct_words(t.as_py()) for t in part.column("text")], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], words], ["toxic", "long", "place", "words"])
+
+    reduced = rows.mapInArrow(run, "toxic int, long boolean, place long, words binary")
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("long", "place", "words"))
+    picked = reduced.withColumn("rank", rank).where(F.col("rank") <= FIT_TEXTS).collect()
+    sample = sorted((r["place"], bytes(r["words"]), r["toxic"] == 1) for r in picked)
     return train([s[1] for s in sample], [s[2] for s in sample])
 
 

@@ -151,3 +151,23 @@ def test_every_sampled_text_reaches_its_dictionary(spark):
     assert all(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}".encode() in content for i in range(300))
     assert language_id.DICTIONARY_BYTES // 2 < len(content) <= language_id.DICTIONARY_BYTES
     assert b"last" in language_id.passages("first " * 5000 + "last", 280)
+
+
+def test_insults_far_into_a_text_are_learned(spark):
+    # Made-up texts: the toxic ones say something long and harmless first.
+    calm = "the quick report was read by every member of that large group today "
+    rows = [(calm * 400 + ("you total blorghead" if i % 2 else "thank you all"), i % 2) for i in range(80)]
+    rows = [(f"{t} {chr(97 + i % 26) * 3}{chr(97 + i // 26) * 2}", v) for i, (t, v) in enumerate(rows)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    found = toxicity.score_texts(numbered(spark, ["oh you total blorghead", "oh thank you all"]), model).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[0] > 0.5 > scores[1]
+
+
+def test_spelled_out_tokens_can_be_plain_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = pa.RecordBatch.from_arrays([pa.array(["one<|endoftext|>two", "", None])], ["text"])
+    matched, plain = (bpe.load(path, match_added=m).encode(texts, "text") for m in (True, False))
+    assert 50256 in matched[0].as_py() and 50256 not in plain[0].as_py()
+    ids = plain.values.to_numpy()
+    assert bpe.load(path).decode(ids, np.array([0, len(ids)])).to_pylist() == ["one<|endoftext|>two"]
