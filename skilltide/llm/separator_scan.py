@@ -1,8 +1,9 @@
 """Token counts of the documents in flat token files that have no index.
 
 A file is a plain run of little-endian ids with an end-of-document id between documents. It is
-read in blocks by many tasks at once. Each block reports where its separators are; a prefix scan
-over the blocks then tells, for each, which document it continues and where that began.
+read in blocks by many tasks at once. Each block reports where its separators are. A prefix scan
+over one small row for each block then tells which document it continues and where that began, and
+the blocks list their documents side by side again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skilltide.llm.textscan import list_array
+from skilltide.sources.layers import materialize
 
 BLOCK_BYTES = 8 << 20
 
@@ -60,16 +62,19 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
                     ["file", "offset", "ends"],
                 )
 
-    blocks = asked.mapInArrow(run, "file string, offset long, ends array<long>")
+    blocks = materialize(asked.mapInArrow(run, "file string, offset long, ends array<long>"), "separators")
+    blocks = blocks.where(F.size("ends") > 0)
     earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    placed = blocks.select(
+    ended = blocks.select("file", "offset", F.size("ends").alias("n"), F.array_max("ends").alias("last"))
+    carried = ended.select(
         "file",
-        "ends",
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("document"),
-        F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1).cast("long")).alias("before"),
+        "offset",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("document"),
+        F.coalesce(F.max("last").over(earlier), F.lit(-1).cast("long")).alias("before"),
     )
-    starts = F.transform(F.concat(F.array("before"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0)))), lambda e: e + 1)
-    found = placed.where(F.size("ends") > 0).select("file", "document", F.posexplode(F.arrays_zip(starts.alias("start"), "ends")))
+    placed = blocks.join(carried, ["file", "offset"])
+    starts = F.transform(F.concat(F.array("before"), F.slice("ends", 1, F.size("ends") - 1)), lambda e: e + 1)
+    found = placed.select("file", "document", F.posexplode(F.arrays_zip(starts.alias("start"), "ends")))
     return found.select(
         "file",
         (F.col("document") + F.col("pos")).alias("document"),

@@ -32,16 +32,31 @@ UNITS = """% mm cm m km in inch inches ft foot feet yd yards mile miles mg g gra
 pounds ton tons ml cl l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours
 day days week weeks month months year years mph km/h cent cents dollar dollars euro euros usd eur percent degrees""".split()
 
+# Words that count as a number, as digits do; tens are also joined with ones, as in "twenty-five".
+ONES = "one two three four five six seven eight nine".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+OTHER_NUMBERS = """zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen hundred thousand
+million billion dozen""".split()
+NUMBER_WORDS = [*ONES, *TENS, *OTHER_NUMBERS, *(f"{ten}-{one}" for ten in TENS for one in ONES)]
+
 NUMBER, NAME, UNIT = mix(np.array([1, 2, 3]))
 
 _CONTENT = np.ones(256, dtype=bool)
 _CONTENT[:128] = [chr(b).isalnum() or chr(b) == "%" for b in range(128)]
 
 
-def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its text, its template hash and, for a placeholder, the hash of its value (else 0).
+def _is_one_of(word: np.ndarray, listed: list[str]) -> np.ndarray:
+    block = TextBlock(pa.array(listed))
+    return np.isin(word, block.hasher()(block.bounds[:-1], block.bounds[1:] - 1))
+
+
+def _template(block: TextBlock) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of a block, and what they are in its template.
 
-    Punctuation around a word is ignored, and so are words of nothing else.
+    Each word has its text's index and its hash in lower case. The template has the text's index,
+    a hash and, for a placeholder, the hash of its value (else 0). Capitalised words with only a
+    blank between them are one name there. Punctuation around a word is ignored, and so are words
+    of nothing else.
     """
     data = block.data
     start, end = block.words()
@@ -53,20 +68,25 @@ def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after_c3 = np.append(False, data[:-1] == 0xC3)
     accented = after_c3 & (data >= 0x80) & (data <= 0x9E)
     lower = lower_ascii(data) + accented.astype(np.uint8) * 32
-    word = block.hasher(lower)(start, end)
-    digit = (data[start] >= 48) & (data[start] <= 57)
+    hasher = block.hasher(lower)
+    word = hasher(start, end)
+    text = block.text_of(start)
+    same_text = text[1:] == text[:-1]
+    number = (data[start] >= 48) & (data[start] <= 57) | _is_one_of(word, NUMBER_WORDS)
+    unit = _is_one_of(word, UNITS) & np.append(False, number[:-1] & same_text)[: len(word)] & ~number
     upper = lower != data
     wide = (data[start] == 0xC3).astype(np.int64)  # the capital itself is the second byte then
     second = np.minimum(start + 1 + wide, len(data) - 1)
     second += data[second] == 0xC3
     second = np.minimum(second, len(data) - 1)
-    name = upper[np.minimum(start + wide, len(data) - 1)] & (second < end) & ~upper[second]
-    text = block.text_of(start)
-    units = TextBlock(pa.array(UNITS))
-    unit = np.isin(word, units.hasher()(units.bounds[:-1], units.bounds[1:] - 1))
-    unit &= np.append(False, digit[:-1] & (text[1:] == text[:-1]))
-    template = np.select([digit, unit, name], [NUMBER, UNIT, NAME], word)
-    return text, template, np.where(digit | unit | name, word, np.uint64(0))
+    name = upper[np.minimum(start + wide, len(data) - 1)] & (second < end) & ~upper[second] & ~number & ~unit
+
+    goes_on = name[1:] & name[:-1] & same_text & (start[1:] == end[:-1] + 1) & (data[end[:-1]] == 32)
+    first = np.flatnonzero(np.append(True, ~goes_on)[: len(word)])
+    last = np.append(first[1:], len(word))[: len(first)] - 1
+    value = np.where((number | unit | name)[first], hasher(start[first], end[last]), np.uint64(0))
+    template = np.select([number[first], unit[first], name[first]], [NUMBER, UNIT, NAME], word[first])
+    return (text, word), (text[first], template, value)
 
 
 def template_windows(texts: DataFrame, sizes: list[int], exact_sizes: list[int], only: HashFilter | None = None) -> DataFrame:
@@ -82,13 +102,14 @@ def template_windows(texts: DataFrame, sizes: list[int], exact_sizes: list[int],
     def run(batches):
         for batch in batches:
             for part in blocks(batch, "_text"):
-                text, template, value = _template(TextBlock(part.column("_text")))
+                (word_text, word), (template_text, template, value) = _template(TextBlock(part.column("_text")))
                 hashers = {False: SliceHasher(template)}
                 if exact_sizes:
-                    hashers[True] = SliceHasher(np.where(value != 0, value, template))
+                    hashers[True] = SliceHasher(word)
                 slots_before = np.append(0, np.cumsum(value != 0))
                 for size, exact in wanted:
-                    first = np.arange(max(0, len(template) - size + 1))
+                    text = word_text if exact else template_text
+                    first = np.arange(max(0, len(text) - size + 1))
                     first = first[text[first] == text[first + size - 1]]
                     if not exact:
                         first = first[2 * (slots_before[first + size] - slots_before[first]) <= size]

@@ -138,6 +138,21 @@ def test_each_occurrence_of_a_template_counts_alone(spark):
     assert pairs == {(1, 1): 1, (2, 2): 1, (3, 3): 1, (None, 1): 1}
 
 
+def test_number_words_and_longer_names_may_change(spark):
+    item = "If Tom has five red apples and gives three of them to a friend, how many red apples are left?"
+    # Made-up documents: the same question with other values, and one about something else.
+    docs = [
+        (1, item.replace("five", "six").replace("three", "twenty-two")),
+        (2, item.replace("Tom", "Mary Ann")),
+        (3, item.replace("Tom", "Mary Ann Lee").replace("five", "12")),
+        (4, "If Tom has five old books and sells three of them at the market, who buys the books that are left?"),
+    ]
+    found = template_match.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
+
+
 def test_items_of_few_plain_words_are_found_word_for_word(spark):
     long = "Tom 3 Ana 4 Max 5 Kim 6 Bob 7"
     items = [(1, "Solve 3x + 5 = 20"), (2, "Who Wrote War And Peace"), (3, "Define entropy."), (4, long), (5, "?!")]
