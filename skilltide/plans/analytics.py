@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.tagging import MAX_DIMENSION_ROWS, UNSPECIFIED, LabelRules, Vocabulary, _bounded_rows, phrase_matches
 from skilltide.functions.text import let, search_text
 from skilltide.operators.trends import top_k_per_group, trend_status, week_over_week
+from skilltide.sources.layers import materialize
 
 
 def _share(count_col: str, over: list[str]):
@@ -90,6 +91,8 @@ def skill_cooccurrence(silver: DataFrame) -> DataFrame:
         .groupBy("p.skill_a", "p.skill_b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # At most vocabulary squared rows, read three times below; stored, so that postings are matched once.
+    counts = materialize(counts, "skill-pairs")
     per_skill = counts.where(F.col("skill_b").isNull())
     a = per_skill.select("skill_a", F.col("n").alias("a_postings"))
     b = per_skill.select(F.col("skill_a").alias("skill_b"), F.col("n").alias("b_postings"))

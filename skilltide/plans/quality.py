@@ -16,46 +16,36 @@ def _blank(c: str):
 
 
 def snapshot_quality(raw: DataFrame) -> DataFrame:
-    """Per snapshot key: rows, missing and empty ids, repeats, unreadable dates, empty text."""
-    basics = raw.groupBy("snapshot_key").agg(
-        F.min("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
-        F.count(F.when(F.col("id") == "", 1)).alias("empty_ids"),
-        F.count(F.when(week_start(posting_date("date")).isNull(), 1)).alias("bad_dates"),
-        F.count(F.when(_blank("position") & _blank("description"), 1)).alias("no_text"),
-    )
-    distinct_rows = (
-        raw.groupBy("snapshot_key", "fetched_at", *POSTING_FIELDS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("snapshot_key")
-        .agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    )
-    ids = (
-        raw.where(F.col("id").isNotNull())
-        .groupBy("snapshot_key", "id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("snapshot_key")
-        .agg(
-            F.count(F.lit(1)).alias("distinct_ids"),
-            F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_ids"),
-        )
-    )
-    return (
-        basics.join(distinct_rows, "snapshot_key", "left")
-        .join(ids, "snapshot_key", "left")
-        .select(
-            "snapshot_key",
-            "fetched_at",
-            "n_rows",
-            "null_ids",
-            "empty_ids",
-            (F.col("n_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-            F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
-            F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"),
-            "bad_dates",
-            "no_text",
-        )
+    """Per snapshot key: rows, missing and empty ids, repeats, unreadable dates, empty text.
+
+    Rows are reduced to a digest on the way in, so the shuffle moves no texts. Equal rows have equal
+    ids, hence the ids are counted from the same groups.
+    """
+    # JSON keeps apart what plain hashing of the fields in turn would not: nulls, and the ends of lists.
+    row = F.md5(F.to_json(F.struct(F.unix_micros("fetched_at").alias("at"), *POSTING_FIELDS), {"ignoreNullFields": "false"}))
+    rows = raw.select(
+        "snapshot_key",
+        "fetched_at",
+        "id",
+        row.alias("row"),
+        week_start(posting_date("date")).isNull().cast("long").alias("bad_dates"),
+        (_blank("position") & _blank("description")).cast("long").alias("no_text"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "bad_dates", "no_text")]
+    first = F.min("fetched_at").alias("fetched_at")
+    per_row = rows.withColumn("n_rows", F.lit(1)).groupBy("snapshot_key", "id", "row").agg(first, *sums)
+    per_id = per_row.groupBy("snapshot_key", "id").agg(first, *sums, F.count(F.lit(1)).alias("different"))
+    known = F.col("id").isNotNull()
+    return per_id.groupBy("snapshot_key").agg(
+        first,
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n_rows"))), F.lit(0)).alias("null_ids"),
+        F.coalesce(F.sum(F.when(F.col("id") == "", F.col("n_rows"))), F.lit(0)).alias("empty_ids"),
+        (F.sum("n_rows") - F.sum("different")).alias("repeated_rows"),
+        F.count(F.when(known, 1)).alias("distinct_ids"),
+        F.count(F.when(known & (F.col("n_rows") > 1), 1)).alias("repeated_ids"),
+        F.sum("bad_dates").alias("bad_dates"),
+        F.sum("no_text").alias("no_text"),
     )
 
 

@@ -125,6 +125,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has created itself under a fresh name."""
+    fs, folder = _file_system(spark, path)
+    fs.delete(folder, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for materialized tables, ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -46,6 +46,7 @@ def test_bronze_counts_and_gold_stream(spark, data_dir, tmp_path):
         _write_part(raw, live, p, 6)
     run()
 
+    assert not any((tmp_path / "tables" / "staging").iterdir())
     assert _rows(BS.read_bronze(spark, sink)) == _rows(B.build_bronze(raw))
     assert _rows(BS.read_counts(spark, sink).select("ingest_week", "skill", "job_count")) == _rows(
         jobs.counts_of(spark, root)
